@@ -176,19 +176,19 @@ def page_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records landed per feed-day that was run, written as a table beside the landing."""
-    t = FeedTables(spark, tables_dir)
-    out = new_job_dir(spark, "batch_counts")
-    _, outputs = run_ingestion(t.feeds, t.feed_runs, t.page_responses, out)
-    return spark.read.parquet(outputs.batch_counts)
+    """Records landed per feed-day that was run, written as a table."""
+    rows = reports.batch_counts(_model(spark, tables_dir))
+    out = f"{new_job_dir(spark, 'batch_counts')}/batch_counts"
+    rows.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def error_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Failed requests, written as a table beside the landing."""
-    t = FeedTables(spark, tables_dir)
-    out = new_job_dir(spark, "error_report")
-    _, outputs = run_ingestion(t.feeds, t.feed_runs, t.page_responses, out)
-    return spark.read.parquet(outputs.error_report)
+    """Failed requests, written as a table."""
+    rows = reports.error_report(_model(spark, tables_dir))
+    out = f"{new_job_dir(spark, 'error_report')}/error_report"
+    rows.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def day_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:

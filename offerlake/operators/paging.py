@@ -14,7 +14,7 @@ is applied afterwards as a per-run aggregate (the first bad page) joined back to
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlake.functions.windows import day_end_epoch, day_end_iso, day_start_epoch, day_start_iso
@@ -64,6 +64,7 @@ def plan_requests(runs: DataFrame, classified: DataFrame, capped: bool = True) -
         "source",
         "day",
         "api",
+        "run_ts",
         "page_no",
         F.when(is_range, start).alias("range_start"),
         F.when(is_range, end).alias("range_end"),
@@ -78,7 +79,7 @@ def scan_pages(plan: DataFrame, classified: DataFrame) -> DataFrame:
     class is the response's class, or missing when nothing was recorded for the page.
     """
     resp = classified.drop("source", "day", "api")
-    for c in ("run_ts", "trigger", "keyword", "page_size", "guard", "country", "prefix", "bucket"):
+    for c in ("run_ts", "trigger", "keyword", "page_size", "guard", "country", "prefix", "bucket", "nb_pages"):
         if c in resp.columns:
             resp = resp.drop(c)
     j = plan.join(resp, ["run_id", "page_no"], "left")
@@ -87,13 +88,13 @@ def scan_pages(plan: DataFrame, classified: DataFrame) -> DataFrame:
     )
 
 
-def run_stops(scanned: DataFrame) -> DataFrame:
+def run_stops(pages: DataFrame) -> DataFrame:
     """Per run: the first planned page that is not ok (stop_page, stop_class) and withheld.
 
     A partial aggregate per run, so a run of any size is reduced before the shuffle.
     """
     first_bad = F.min(F.when(F.col("class") != "ok", F.struct("page_no", "class")))
-    agg = scanned.groupBy("run_id").agg(first_bad.alias("_bad"))
+    agg = pages.groupBy("run_id").agg(first_bad.alias("_bad"))
     return agg.select(
         "run_id",
         F.col("_bad.page_no").alias("stop_page"),
@@ -102,13 +103,23 @@ def run_stops(scanned: DataFrame) -> DataFrame:
     )
 
 
-def mark_landed(scanned: DataFrame, stops: DataFrame) -> DataFrame:
+def mark_landed(pages: DataFrame) -> DataFrame:
     """Adds stop_page, stop_class, withheld, landed and issued to every planned page.
 
-    A page lands when it and every planned page before it are ok and the run is not withheld.
-    A page is issued (asked by a serial reader) when no earlier page stopped the run.
+    The first page that is not ok is a minimum over the run's pages (a window over the run with no
+    ordering, on page-level rows only: no record travels through it). A page lands when it and
+    every planned page before it are ok and the run is not withheld; a page is issued (asked by a
+    serial reader) when no earlier page stopped the run.
     """
-    j = scanned.join(stops, "run_id", "left")
+    first_bad = F.min(F.when(F.col("class") != "ok", F.struct("page_no", "class"))).over(
+        Window.partitionBy("run_id")
+    )
+    j = pages.withColumn("_bad", first_bad).select(
+        "*",
+        F.col("_bad.page_no").alias("stop_page"),
+        F.col("_bad.class").alias("stop_class"),
+        F.coalesce(F.col("_bad.class") == "fatal", F.lit(False)).alias("withheld"),
+    ).drop("_bad")
     before_stop = F.col("stop_page").isNull() | (F.col("page_no") < F.col("stop_page"))
     issued = F.col("stop_page").isNull() | (F.col("page_no") <= F.col("stop_page"))
     landed = (F.col("class") == "ok") & before_stop & ~F.col("withheld")

@@ -19,15 +19,20 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerlake.operators.paging import mark_landed, plan_requests, run_stops, scan_pages
+from offerlake.operators.paging import mark_landed, plan_requests, scan_pages
 from offerlake.operators.responses import classify, run_responses
 from offerlake.operators.runs import valid_runs
 from offerlake.operators.unwrap import clean_range_payload, unwrap_records
 
 LANDED_COLUMNS = ("source", "day", "run_id", "page_no", "pos", "payload")
+PAGE_COLUMNS = (
+    "run_id", "source", "day", "api", "run_ts", "page_no", "range_start", "range_end",
+    "request_range", "nb_pages", "found", "response_id", "status", "class", "fatal_reason",
+    "n_records", "body_head",
+)
 
 
 class FeedIngest:
@@ -75,13 +80,14 @@ class FeedIngest:
         return scan_pages(self.plan, self.classified)
 
     @cached_property
-    def stops(self) -> DataFrame:
-        return run_stops(self.scan)
+    def pages(self) -> DataFrame:
+        """Every planned page with class, found, landed and issued: page-level columns only."""
+        light = self.scan.select(*PAGE_COLUMNS)
+        return mark_landed(light)
 
     @cached_property
-    def pages(self) -> DataFrame:
-        """Every planned page with class, found, landed and issued."""
-        return mark_landed(self.scan, self.stops)
+    def stops(self) -> DataFrame:
+        return self.pages.select("run_id", "stop_page", "stop_class", "withheld").dropDuplicates(["run_id"])
 
     @cached_property
     def outcomes(self) -> DataFrame:
@@ -92,10 +98,14 @@ class FeedIngest:
                 "records_landed"
             ),
         )
+        stops = self.pages.groupBy("run_id").agg(
+            F.first("stop_page").alias("stop_page"),
+            F.first("stop_class").alias("stop_class"),
+            F.first("withheld").alias("withheld"),
+        )
         runs = self.runs.select("run_id", "source", "day", "api", "run_ts", "trigger")
         return (
-            runs.join(per_run, "run_id", "left")
-            .join(self.stops, "run_id", "left")
+            runs.join(per_run.join(stops, "run_id"), "run_id", "left")
             .select(
                 "run_id",
                 "source",
@@ -146,14 +156,29 @@ class FeedIngest:
     @cached_property
     def run_records(self) -> DataFrame:
         """Records of every valid run's landed pages, as received (not cleaned)."""
-        return unwrap_records(self.landed_pages, "source", "day", "api")
+        recs = self.classified.select("run_id", "page_no", "source", "day", "api", "records")
+        keys = self.landed_pages.select("run_id", "page_no")
+        return unwrap_records(recs.join(keys, ["run_id", "page_no"], "left_semi"), "source", "day", "api")
+
+    @cached_property
+    def winner_pages(self) -> DataFrame:
+        """(run_id, page_no) of the pages that land for each (source, day).
+
+        Every landed page holds records, so the winner of a day is the latest run (run_ts, then
+        run_id) among the runs with a landed page: a maximum over the day's landed page rows.
+        """
+        latest = F.max(F.struct("run_ts", "run_id")).over(Window.partitionBy("source", "day"))
+        lp = self.landed_pages.select("run_id", "page_no", "source", "day", "run_ts")
+        marked = lp.withColumn("_latest", latest)
+        return marked.where(F.col("run_id") == F.col("_latest.run_id")).select("run_id", "page_no")
 
     @cached_property
     def landed(self) -> DataFrame:
         """The landed rows: the winner's records of each (source, day), range records cleaned."""
-        win = self.landed_pages.join(self.winners, "run_id", "left_semi")
-        recs = unwrap_records(win, "source", "day", "api")
-        return clean_range_payload(recs).select(*LANDED_COLUMNS)
+        recs = self.classified.select("run_id", "page_no", "source", "day", "api", "records")
+        win = recs.join(self.winner_pages, ["run_id", "page_no"], "left_semi")
+        out = unwrap_records(win, "source", "day", "api")
+        return clean_range_payload(out).select(*LANDED_COLUMNS)
 
 
 @dataclass(frozen=True)

@@ -26,15 +26,26 @@ from offerlake.plans.sink import write_daily_ndjson
 LANDED_SCHEMA = "run_id long, page_no int, pos int, payload string, source string, day date"
 
 
-def _write_landed(landed: DataFrame, out_dir: str) -> None:
-    write_daily_ndjson(landed, f"{out_dir}/landing")
+def _write_landed(landed: DataFrame, out_dir: str) -> DataFrame:
+    """Store the landed rows as Parquet, then write the NDJSON landing from that copy.
+
+    Both writes replace only the (source, day) partitions present in `landed`. The batch is
+    range-partitioned on (source, day, page_no, pos), so a large day spreads over several tasks.
+    Returns the stored rows of this batch.
+    """
+    spark = landed.sparkSession
+    n = spark.sparkContext.defaultParallelism
     (
-        landed.repartition("source", "day")
+        landed.repartitionByRange(n, "source", "day", "page_no", "pos")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("source", "day")
         .parquet(f"{out_dir}/landed")
     )
+    stored = spark.read.schema(LANDED_SCHEMA).parquet(f"{out_dir}/landed").select(*LANDED_COLUMNS)
+    batch = stored.join(landed.select("source", "day").distinct(), ["source", "day"], "left_semi")
+    write_daily_ndjson(batch, f"{out_dir}/landing")
+    return batch
 
 
 def stored_model(
@@ -55,8 +66,8 @@ def run_ingestion(
 ) -> tuple[FeedIngest, IngestOutputs]:
     """Land every feed and day in one write and write the count and error tables beside it."""
     model = stored_model(feeds, feed_runs, page_responses, out_dir)
-    _write_landed(model.landed, out_dir)
-    batch_counts(model).write.mode("overwrite").parquet(f"{out_dir}/batch_counts")
+    landed = _write_landed(model.landed, out_dir)
+    batch_counts(model, landed).write.mode("overwrite").parquet(f"{out_dir}/batch_counts")
     error_report(model).write.mode("overwrite").parquet(f"{out_dir}/error_report")
     outputs = IngestOutputs(
         landing=f"{out_dir}/landing",

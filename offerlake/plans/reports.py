@@ -101,9 +101,13 @@ def page_counts(model: FeedIngest) -> DataFrame:
     )
 
 
-def batch_counts(model: FeedIngest) -> DataFrame:
-    """Records landed for each feed and day that was run, zero included."""
-    counts = model.landed.groupBy("source", "day").agg(F.count(F.lit(1)).alias("_n"))
+def batch_counts(model: FeedIngest, landed: DataFrame | None = None) -> DataFrame:
+    """Records landed for each feed and day that was run, zero included.
+
+    `landed` may be a stored copy of the model's landed rows.
+    """
+    rows = model.landed if landed is None else landed
+    counts = rows.groupBy("source", "day").agg(F.count(F.lit(1)).alias("_n"))
     days = model.runs.select("source", "day").distinct()
     return days.join(counts, ["source", "day"], "left").select(
         "source", "day", F.coalesce("_n", F.lit(0)).cast("long").alias("n_records")

@@ -27,11 +27,11 @@ def write_daily_ndjson(records: DataFrame, root: str, files_per_write: int | Non
 
     Only the (source, day) partitions present in `records` are replaced.
     """
-    lines = encode_ndjson(records)
     n = files_per_write or records.sparkSession.sparkContext.defaultParallelism
-    ordered = lines.repartitionByRange(n, *ORDER).sortWithinPartitions(*ORDER)
+    ordered = records.select(*ORDER, "payload").repartitionByRange(n, *ORDER).sortWithinPartitions(*ORDER)
     (
-        ordered.select("source", "day", "line")
+        encode_ndjson(ordered)
+        .select("source", "day", "line")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("source", "day")
