@@ -1,9 +1,84 @@
 """Reference SQL (DuckDB dialect) for the queries whose result plain SQL can state.
 
-Each statement reads the tables as views named after them and returns the same rows as the job of
-the same name; tests compare the two.
+Each statement reads the tables as views named after them (feeds, feed_runs, page_responses,
+landing_lines) and returns the same rows as the job of the same name; tests compare the two.
+Dates are computed from epoch seconds, so the statements do not depend on the session time zone.
 """
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+VALIDATE_RUNS_SQL = """
+WITH runs AS (SELECT DISTINCT ON (run_id) run_id, source, run_ts, "trigger" FROM feed_runs)
+SELECT r.run_id, r.source, r.run_ts, r."trigger",
+       CASE WHEN r.run_ts IS NULL THEN NULL
+            ELSE DATE '1970-01-01' + CAST(floor(epoch(r.run_ts) / 86400) AS INTEGER) - 1 END AS day,
+       f.api,
+       f.api IS NOT NULL AND r.run_ts IS NOT NULL AS valid,
+       CASE WHEN f.api IS NULL THEN 'unknown_source' WHEN r.run_ts IS NULL THEN 'no_run_ts' END AS reason
+FROM runs r LEFT JOIN feeds f ON f.source = r.source
+"""
+
+PREVIOUS_DAY_WINDOW_SQL = """
+WITH runs AS (
+  SELECT DISTINCT run_id,
+         DATE '1970-01-01' + CAST(floor(epoch(run_ts) / 86400) AS INTEGER) - 1 AS day
+  FROM feed_runs WHERE run_ts IS NOT NULL)
+SELECT run_id, day,
+       strftime(day, '%Y-%m-%d') || 'T00:00:00Z' AS min_iso,
+       strftime(day, '%Y-%m-%d') || 'T23:59:59Z' AS max_iso,
+       CAST((day - DATE '1970-01-01') AS BIGINT) * 86400 AS min_ts,
+       CAST((day - DATE '1970-01-01') AS BIGINT) * 86400 + 86399 AS max_ts
+FROM runs
+"""
+
+PARSE_CONTENT_RANGE_SQL = """
+WITH r AS (SELECT DISTINCT response_id, content_range FROM page_responses WHERE content_range IS NOT NULL)
+SELECT response_id,
+       TRY_CAST(NULLIF(regexp_extract(content_range, '(\\d+)-(\\d+)/(\\d+)', 1), '') AS BIGINT) AS first,
+       TRY_CAST(NULLIF(regexp_extract(content_range, '(\\d+)-(\\d+)/(\\d+)', 2), '') AS BIGINT) AS last,
+       TRY_CAST(NULLIF(regexp_extract(content_range, '(\\d+)-(\\d+)/(\\d+)', 3), '') AS BIGINT) AS total
+FROM r
+"""
+
+RETRY_SUMMARY_SQL = """
+WITH rows_ AS (
+  SELECT source, COUNT(*) AS n_rows, COUNT(DISTINCT response_id) AS n_distinct
+  FROM page_responses GROUP BY source),
+kept AS (
+  SELECT run_id, page_no, status FROM (
+    SELECT run_id, page_no, status,
+           row_number() OVER (PARTITION BY run_id, page_no
+                              ORDER BY attempt DESC, fetched_at DESC, response_id DESC) AS rk
+    FROM page_responses) WHERE rk = 1),
+pages AS (
+  SELECT source, run_id, page_no, COUNT(DISTINCT attempt) AS n_attempts
+  FROM page_responses GROUP BY source, run_id, page_no)
+SELECT r.source, r.n_rows, r.n_rows - r.n_distinct AS duplicate_rows,
+       COUNT(*) AS pages,
+       COUNT(*) FILTER (WHERE p.n_attempts > 1) AS retried_pages,
+       COUNT(*) FILTER (WHERE p.n_attempts > 1 AND k.status IS NOT NULL AND k.status < 400) AS recovered_pages
+FROM rows_ r JOIN pages p ON p.source = r.source
+LEFT JOIN kept k ON k.run_id = p.run_id AND k.page_no = p.page_no
+GROUP BY r.source, r.n_rows, r.n_distinct
+"""
+
+LANDED_BYTES_PER_DAY_SQL = """
+WITH lines AS (SELECT DISTINCT ON (file_name, line_no) * FROM landing_lines)
+SELECT source, day, COUNT(DISTINCT file_name) AS n_files, COUNT(*) AS n_lines,
+       SUM(octet_length(encode(line)) + 1) AS n_bytes
+FROM lines GROUP BY source, day
+"""
+
+LATE_LANDINGS_SQL = """
+WITH files AS (
+  SELECT file_name, any_value(source) AS source, any_value(day) AS day,
+         MAX(written_at) AS written_at, COUNT(DISTINCT line_no) AS n_lines
+  FROM landing_lines GROUP BY file_name)
+SELECT file_name, source, day, written_at,
+       CAST(floor((epoch_us(written_at) - (CAST((day - DATE '1970-01-01') AS BIGINT) + 1) * 86400000000)
+                  / 3600000000) AS BIGINT) AS delay_hours,
+       n_lines
+FROM files
+WHERE floor((epoch_us(written_at) - (CAST((day - DATE '1970-01-01') AS BIGINT) + 1) * 86400000000)
+            / 3600000000) >= 24
+"""
