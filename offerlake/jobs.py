@@ -416,3 +416,67 @@ def approx_frequent_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recommend_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = FeedTables(spark, tables_dir)
     return recommend_offers_op(_typed(spark, tables_dir), t.feeds)
+
+
+# --- streaming -------------------------------------------------------------------------------
+
+
+def _arrivals(tables_dir: str, name: str) -> str:
+    """A file pattern over a table's Parquet files: what a file stream source watches."""
+    return f"{tables_dir.rstrip('/')}/{name}*.parquet"
+
+
+def _stream_ingest(spark: SparkSession, tables_dir: str, job: str) -> str:
+    from offerlake.streaming.ingest_stream import run_ingest_stream
+
+    t = FeedTables(spark, tables_dir)
+    out = new_job_dir(spark, job)
+    run_ingest_stream(spark, t.feeds, t.feed_runs, _arrivals(tables_dir, "page_responses"), out)
+    return out
+
+
+def stream_ingest_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land feeds as page responses arrive; returns the landing once all have arrived."""
+    from offerlake.streaming.ingest_stream import landed_view
+
+    return landed_view(spark, _stream_ingest(spark, tables_dir, "stream_ingest_responses"))
+
+
+def stream_batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed-day landed record counts kept up to date as page responses arrive."""
+    from offerlake.streaming.ingest_stream import batch_counts_view
+
+    return batch_counts_view(spark, _stream_ingest(spark, tables_dir, "stream_batch_counts"))
+
+
+def stream_error_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed requests reported as their responses arrive (the latest view of each day)."""
+    from offerlake.streaming.ingest_stream import error_report_view
+
+    return error_report_view(spark, _stream_ingest(spark, tables_dir, "stream_error_report"))
+
+
+def stream_dedup_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store arriving responses once each, partitioned by feed and run day."""
+    from offerlake.streaming.ingest_stream import run_dedup_stream
+
+    t = FeedTables(spark, tables_dir)
+    out = new_job_dir(spark, "stream_dedup_responses")
+    return run_dedup_stream(spark, t.feed_runs, _arrivals(tables_dir, "page_responses"), out)
+
+
+def stream_offer_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep the current-offer table up to date as landing files appear."""
+    from offerlake.streaming.offer_stream import run_offer_stream
+
+    t = FeedTables(spark, tables_dir)
+    out = new_job_dir(spark, "stream_offer_upsert")
+    return run_offer_stream(spark, t.feeds, _arrivals(tables_dir, "landing_lines"), out)
+
+
+def stream_windowed_fetch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly responses and failures per feed by fetch time, late responses dropped by a watermark."""
+    from offerlake.streaming.fetch_counts import run_fetch_counts_stream
+
+    out = new_job_dir(spark, "stream_windowed_fetch_counts")
+    return run_fetch_counts_stream(spark, _arrivals(tables_dir, "page_responses"), out)
