@@ -46,8 +46,8 @@ def count_empty_objects(col: Column | str) -> Column:
 def strip_json_text(col: Column | str) -> Column:
     """Drop one leading byte-order mark, then JSON white space on both sides."""
     c = F.col(col) if isinstance(col, str) else col
-    no_bom = F.regexp_replace(c, F.lit("^" + BYTE_ORDER_MARK), F.lit(""))
-    return F.regexp_replace(no_bom, F.lit(r"^[ \t\n\r]+|[ \t\n\r]+$"), F.lit(""))
+    no_bom = F.when(c.startswith(BYTE_ORDER_MARK), F.substring(c, 2, 2**31 - 1)).otherwise(c)
+    return F.btrim(no_bom, F.lit(JSON_SPACE))
 
 
 def is_json_object(col: Column | str) -> Column:
@@ -65,11 +65,10 @@ def is_complete_json(trimmed: Column | str) -> Column:
     t = F.col(trimmed) if isinstance(trimmed, str) else trimmed
     first = F.substring(t, 1, 1)
     last = F.substring(t, -1, 1)
-    parses = F.coalesce(
-        F.json_object_keys(t).isNotNull()
-        | F.json_array_length(t).isNotNull()
-        | F.try_parse_json(t).isNotNull(),
-        F.lit(False),
+    parses = (
+        F.when(first == "{", F.json_object_keys(t).isNotNull())
+        .when(first == "[", F.json_array_length(t).isNotNull())
+        .otherwise(F.try_parse_json(t).isNotNull())
     )
     closes = (
         F.when(first == "{", last == "}")
@@ -78,7 +77,7 @@ def is_complete_json(trimmed: Column | str) -> Column:
         .when(t.isin("true", "false", "null"), F.lit(True))
         .otherwise(t.rlike(r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"))
     )
-    return F.coalesce(parses & closes, F.lit(False))
+    return F.coalesce(closes & parses, F.lit(False))
 
 
 def _compact(text: str | None) -> str:

@@ -93,7 +93,7 @@ def persist_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = f"{new_job_dir(spark, 'persist_responses')}/responses"
     rows = reports.persisted_responses(t.feed_runs, t.page_responses)
     (
-        rows.repartition("source", "day")
+        rows.hint("rebalance", "source", "day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("source", "day")

@@ -19,8 +19,10 @@ LINE_KEY = ["file_name", "line_no"]
 
 
 def distinct_lines(landing_lines: DataFrame) -> DataFrame:
-    """One row per (file_name, line_no): a file listed twice gives copies."""
-    return landing_lines.dropDuplicates(LINE_KEY)
+    """One row per (file_name, line_no): a file listed twice gives copies of whole rows, so a
+    row-level distinct (a hash aggregate that removes copies map-side) is enough."""
+    cols = ["source", "day", "file_name", "line_no", "line", "written_at"]
+    return landing_lines.select(*cols).distinct()
 
 
 def _checked(landing_lines: DataFrame) -> DataFrame:

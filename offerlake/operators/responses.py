@@ -37,8 +37,9 @@ RESPONSE_COLUMNS = (
 
 
 def distinct_responses(page_responses: DataFrame) -> DataFrame:
-    """One row per response_id: a response logged twice is a copy."""
-    return page_responses.dropDuplicates(["response_id"])
+    """One row per response_id: a response logged twice is a copy of the whole row, so a
+    row-level distinct removes it (map-side first, before the shuffle)."""
+    return page_responses.distinct()
 
 
 def keep_latest_attempt(responses: DataFrame) -> DataFrame:

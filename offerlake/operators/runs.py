@@ -21,8 +21,9 @@ FEED_COLUMNS = ("api", "keyword", "page_size", "guard", "country", "prefix", "bu
 
 
 def distinct_runs(feed_runs: DataFrame) -> DataFrame:
-    """One row per run_id: repeated log lines are copies of each other."""
-    return feed_runs.select("run_id", "source", "run_ts", "trigger").dropDuplicates(["run_id"])
+    """One row per run_id: repeated log lines are copies of each other, so a row-level distinct
+    removes them."""
+    return feed_runs.select("run_id", "source", "run_ts", "trigger").distinct()
 
 
 def validate_runs(feeds: DataFrame, feed_runs: DataFrame) -> DataFrame:

@@ -29,14 +29,13 @@ LANDED_SCHEMA = "run_id long, page_no int, pos int, payload string, source strin
 def _write_landed(landed: DataFrame, out_dir: str) -> DataFrame:
     """Store the landed rows as Parquet, then write the NDJSON landing from that copy.
 
-    Both writes replace only the (source, day) partitions present in `landed`. The batch is
-    range-partitioned on (source, day, page_no, pos), so a large day spreads over several tasks.
-    Returns the stored rows of this batch.
+    Both writes replace only the (source, day) partitions present in `landed`. The Parquet write
+    rebalances on (source, day): adaptive execution splits a day too large for one task and packs
+    small days together. Returns the stored rows of this batch.
     """
     spark = landed.sparkSession
-    n = spark.sparkContext.defaultParallelism
     (
-        landed.repartitionByRange(n, "source", "day", "page_no", "pos")
+        landed.hint("rebalance", "source", "day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("source", "day")

@@ -37,9 +37,8 @@ def day_line_numbers(landed: DataFrame) -> DataFrame:
 
 
 def _write_zone(rows: DataFrame, path: str) -> None:
-    n = rows.sparkSession.sparkContext.defaultParallelism
     (
-        rows.repartitionByRange(n, "source", "day", "file_name", "line_no")
+        rows.hint("rebalance", "source", "day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("source", "day")

@@ -105,9 +105,8 @@ def _ingest_batch(batch: DataFrame, batch_id: int, feeds: DataFrame, feed_runs:
     responses = spark.read.parquet(store_path).join(affected, ["source", "day"], "left_semi")
     model = FeedIngest(feeds, feed_runs.join(day_runs, "run_id", "left_semi"), responses)
     landed = model.landed
-    n = spark.sparkContext.defaultParallelism
     (
-        landed.repartitionByRange(n, "source", "day", "page_no", "pos")
+        landed.hint("rebalance", "source", "day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("source", "day")
