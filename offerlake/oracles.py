@@ -82,3 +82,91 @@ FROM files
 WHERE floor((epoch_us(written_at) - (CAST((day - DATE '1970-01-01') AS BIGINT) + 1) * 86400000000)
             / 3600000000) >= 24
 """
+
+# The valid lines of the landing zone: one leading byte-order mark and JSON white space removed.
+_ZONE = """
+WITH lines AS (SELECT DISTINCT * FROM landing_lines),
+t AS (
+  SELECT *, trim(CASE WHEN starts_with(line, chr(65279)) THEN substr(line, 2) ELSE line END,
+                 chr(32) || chr(9) || chr(10) || chr(13)) AS payload
+  FROM lines),
+zone AS (SELECT * FROM t WHERE payload <> '' AND json_valid(payload)),
+objects AS (
+  SELECT z.*, f.api FROM zone z JOIN feeds f ON f.source = z.source
+  WHERE json_type(z.payload) = 'OBJECT')
+"""
+
+READ_LANDING_ZONE_SQL = _ZONE + """
+SELECT source, day, file_name, line_no, payload, payload = 'null' AS is_null, written_at FROM zone
+"""
+
+INVALID_JSON_LINES_SQL = """
+WITH lines AS (SELECT DISTINCT * FROM landing_lines),
+t AS (
+  SELECT *, trim(CASE WHEN starts_with(line, chr(65279)) THEN substr(line, 2) ELSE line END,
+                 chr(32) || chr(9) || chr(10) || chr(13)) AS payload
+  FROM lines)
+SELECT file_name, line_no, source, day,
+       CASE WHEN payload = '' THEN 'blank' ELSE 'not_json' END AS reason,
+       substr(line, 1, 200) AS head
+FROM t WHERE payload = '' OR NOT json_valid(payload)
+"""
+
+FILTER_PUBLISHED_BETWEEN_SQL = _ZONE + """
+SELECT file_name, line_no, source, day,
+       CAST(json_extract(payload, '$.published_at_timestamp') AS BIGINT) AS published_at_timestamp
+FROM objects
+WHERE api = 'page'
+  AND json_type(payload, '$.published_at_timestamp') IN ('UBIGINT', 'BIGINT')
+  AND CAST(json_extract(payload, '$.published_at_timestamp') AS BIGINT) BETWEEN 1759276800 AND 1761955199
+"""
+
+FILTER_OFFICE_COUNTRY_SQL = _ZONE + """
+SELECT file_name, line_no, source, day,
+       CAST(json_array_length(payload, '$.offices') AS INTEGER) AS n_offices
+FROM objects
+WHERE api = 'page' AND json_type(payload, '$.offices') = 'ARRAY'
+  AND EXISTS (
+    SELECT 1 FROM (SELECT unnest(json_extract(payload, '$.offices[*]')) AS o)
+    WHERE json_type(o) = 'OBJECT' AND json_type(o, '$.country_code') = 'VARCHAR'
+      AND json_extract_string(o, '$.country_code') = 'FR')
+"""
+
+REPEATED_OFFERS_REPORT_SQL = _ZONE + """
+, ids AS (
+  SELECT source, day,
+         CASE WHEN api = 'range' AND json_type(payload, '$.id') = 'VARCHAR' THEN json_extract_string(payload, '$.id')
+              WHEN api = 'page' AND json_type(payload, '$.objectID') = 'VARCHAR' THEN json_extract_string(payload, '$.objectID')
+         END AS offer_id
+  FROM objects)
+SELECT source, day, offer_id, COUNT(*) AS n_lines
+FROM ids WHERE offer_id IS NOT NULL
+GROUP BY source, day, offer_id HAVING COUNT(*) >= 2
+"""
+
+DAILY_KEYWORD_COUNTS_SQL = _ZONE + """
+, titles AS (
+  SELECT source, day,
+         CASE WHEN api = 'range' AND json_type(payload, '$.title') = 'VARCHAR' THEN json_extract_string(payload, '$.title')
+              WHEN api = 'page' AND json_type(payload, '$.name') = 'VARCHAR' THEN json_extract_string(payload, '$.name')
+         END AS title
+  FROM objects),
+kw AS (
+  SELECT source, day, COUNT(*) AS n FROM titles
+  WHERE regexp_matches(title, '(?i)(^|[^\\pL\\p{Nd}\\pM_])data([^\\pL\\p{Nd}\\pM_]|$)')
+  GROUP BY source, day)
+SELECT z.source, z.day, COUNT(*) AS n_lines,
+       COUNT(*) FILTER (WHERE json_type(z.payload) = 'OBJECT') AS n_objects,
+       COALESCE(any_value(kw.n), 0) AS n_keyword
+FROM zone z LEFT JOIN kw ON kw.source = z.source AND kw.day = z.day
+GROUP BY z.source, z.day
+"""
+
+COUNTRY_OFFER_COUNTS_SQL = _ZONE + """
+, codes AS (
+  SELECT DISTINCT file_name, line_no, day, json_extract_string(o, '$.country_code') AS country_code
+  FROM (SELECT file_name, line_no, day, unnest(json_extract(payload, '$.offices[*]')) AS o
+        FROM objects WHERE api = 'page' AND json_type(payload, '$.offices') = 'ARRAY')
+  WHERE json_type(o, '$.country_code') = 'VARCHAR')
+SELECT day, country_code, COUNT(*) AS n_offers FROM codes GROUP BY day, country_code
+"""

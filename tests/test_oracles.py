@@ -15,6 +15,13 @@ CASES = [
     ("retry_summary", jobs.retry_summary, oracles.RETRY_SUMMARY_SQL),
     ("landed_bytes_per_day", jobs.landed_bytes_per_day, oracles.LANDED_BYTES_PER_DAY_SQL),
     ("late_landings", jobs.late_landings, oracles.LATE_LANDINGS_SQL),
+    ("read_landing_zone", jobs.read_landing_zone, oracles.READ_LANDING_ZONE_SQL),
+    ("invalid_json_lines", jobs.invalid_json_lines, oracles.INVALID_JSON_LINES_SQL),
+    ("filter_published_between", jobs.filter_published_between, oracles.FILTER_PUBLISHED_BETWEEN_SQL),
+    ("filter_office_country", jobs.filter_office_country, oracles.FILTER_OFFICE_COUNTRY_SQL),
+    ("repeated_offers_report", jobs.repeated_offers_report, oracles.REPEATED_OFFERS_REPORT_SQL),
+    ("daily_keyword_counts", jobs.daily_keyword_counts, oracles.DAILY_KEYWORD_COUNTS_SQL),
+    ("country_offer_counts", jobs.country_offer_counts, oracles.COUNTRY_OFFER_COUNTS_SQL),
 ]
 
 
