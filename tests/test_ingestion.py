@@ -154,3 +154,27 @@ def test_repeated_record_is_kept(spark):
     m = _model(spark, [(1, "rng", 0, 206, "offres 0-1/4", body0), (1, "rng", 1, 206, "offres 150-151/4", body1)])
     ids = [json.loads(r.payload)["id"] for r in m.landed.orderBy("page_no", "pos").collect()]
     assert ids == ["A", "B", "B", "C"]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_reports_match_serial_reading(spark, data_root, scale):
+    from offerlake.plans.reports import batch_counts, classify_responses
+
+    from serial_reader import serial_read
+
+    folder = f"{data_root}/{scale}"
+    want = serial_read(folder)
+    t = FeedTables(spark, folder)
+    m = FeedIngest(t.feeds, t.feed_runs, t.page_responses)
+
+    got_out = {
+        r.run_id: (r.source, r.day, r.pages_landed, r.records_landed, r.stop_page, r.stop_class, r.withheld)
+        for r in day_outcomes(m).collect()
+    }
+    assert got_out == want["outcomes"]
+    got_issued = sorted((r.run_id, r.page_no) for r in requests_issued(m).collect())
+    assert got_issued == sorted(want["issued"])
+    got_classes = {(r.run_id, r.page_no): r["class"] for r in classify_responses(m).collect()}
+    assert got_classes == want["classes"]
+    got_counts = {(r.source, r.day): r.n_records for r in batch_counts(m).collect()}
+    assert got_counts == want["batch_counts"]
