@@ -418,6 +418,30 @@ def recommend_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recommend_offers_op(_typed(spark, tables_dir), t.feeds)
 
 
+# --- monitoring ------------------------------------------------------------------------------
+
+
+def feed_health_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed and day that was run: runs, withheld runs, pages planned, issued and failed, records landed."""
+    from offerlake.plans.monitoring import feed_health_daily as health
+
+    return health(_model(spark, tables_dir))
+
+
+def request_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Request time quantiles per feed and outcome."""
+    from offerlake.plans.monitoring import request_latency_quantiles as latency
+
+    return latency(FeedTables(spark, tables_dir).page_responses)
+
+
+def offer_lifetimes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last day, days seen and lines stored of every offer of every feed."""
+    from offerlake.plans.monitoring import offer_lifetimes as lifetimes
+
+    return lifetimes(_typed(spark, tables_dir))
+
+
 # --- streaming -------------------------------------------------------------------------------
 
 

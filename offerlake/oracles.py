@@ -170,3 +170,15 @@ COUNTRY_OFFER_COUNTS_SQL = _ZONE + """
   WHERE json_type(o, '$.country_code') = 'VARCHAR')
 SELECT day, country_code, COUNT(*) AS n_offers FROM codes GROUP BY day, country_code
 """
+
+OFFER_LIFETIMES_SQL = _ZONE + """
+, ids AS (
+  SELECT source, day,
+         CASE WHEN api = 'range' AND json_type(payload, '$.id') = 'VARCHAR' THEN json_extract_string(payload, '$.id')
+              WHEN api = 'page' AND json_type(payload, '$.objectID') = 'VARCHAR' THEN json_extract_string(payload, '$.objectID')
+         END AS offer_id
+  FROM objects)
+SELECT source, offer_id, MIN(day) AS first_day, MAX(day) AS last_day,
+       COUNT(DISTINCT day) AS n_days, COUNT(*) AS n_lines
+FROM ids WHERE offer_id IS NOT NULL GROUP BY source, offer_id
+"""

@@ -178,3 +178,24 @@ def test_reports_match_serial_reading(spark, data_root, scale):
     assert got_classes == want["classes"]
     got_counts = {(r.source, r.day): r.n_records for r in batch_counts(m).collect()}
     assert got_counts == want["batch_counts"]
+
+
+def test_feed_health_matches_serial_reading(spark, sf_check):
+    from offerlake.plans.monitoring import feed_health_daily
+
+    from serial_reader import serial_read
+
+    want = serial_read(sf_check)
+    t = FeedTables(spark, sf_check)
+    m = FeedIngest(t.feeds, t.feed_runs, t.page_responses)
+    rows = {(r.source, r.day): r for r in feed_health_daily(m).collect()}
+    assert {k: r.records_landed for k, r in rows.items()} == want["batch_counts"]
+    issued = {}
+    for run_id, _ in want["issued"]:
+        key = want["outcomes"][run_id][:2]
+        issued[key] = issued.get(key, 0) + 1
+    assert {k: r.pages_issued for k, r in rows.items()} == {k: issued.get(k, 0) for k in rows}
+    withheld = {}
+    for source, day, *_, is_withheld in want["outcomes"].values():
+        withheld[(source, day)] = withheld.get((source, day), 0) + int(is_withheld)
+    assert {k: r.runs_withheld for k, r in rows.items()} == withheld

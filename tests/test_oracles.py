@@ -22,6 +22,7 @@ CASES = [
     ("repeated_offers_report", jobs.repeated_offers_report, oracles.REPEATED_OFFERS_REPORT_SQL),
     ("daily_keyword_counts", jobs.daily_keyword_counts, oracles.DAILY_KEYWORD_COUNTS_SQL),
     ("country_offer_counts", jobs.country_offer_counts, oracles.COUNTRY_OFFER_COUNTS_SQL),
+    ("offer_lifetimes", jobs.offer_lifetimes, oracles.OFFER_LIFETIMES_SQL),
 ]
 
 
