@@ -21,8 +21,11 @@ from pyspark.sql import functions as F
 from offerlake.functions.json import is_json_object
 from offerlake.functions.ranges import has_range, range_first, range_last, range_total
 
-RANGE_ENVELOPE = "struct<resultats: array<string>>"
-PAGE_ENVELOPE = "struct<results: array<struct<hits: array<string>, nbPages: int, nbHits: bigint>>>"
+# The fields read from each body. A body that does not fit (bad syntax, or a field of another JSON
+# type) is also copied into _bad, so only those few bodies need a second look.
+RANGE_ENVELOPE = "struct<resultats: array<string>, _bad: string>"
+PAGE_ENVELOPE = "struct<results: array<struct<hits: array<string>, nbPages: int, nbHits: bigint>>, _bad: string>"
+PARSE_OPTIONS = {"columnNameOfCorruptRecord": "_bad"}
 
 RESPONSE_COLUMNS = (
     "response_id",
@@ -69,21 +72,31 @@ def classify(kept: DataFrame) -> DataFrame:
 
     Adds: is_object, records (the page's records as JSON text), n_records, r_first, r_last,
     r_total (range header), nb_pages, nb_hits (page feed, first results element), body_head (the
-    first 200 characters of the body), class and
-    fatal_reason (no_status, not_json, no_results or no_paging, for fatal pages only).
+    first 200 characters of the body), class and fatal_reason (no_status, not_json, no_results or
+    no_paging, for fatal pages only). Each body is parsed once; only bodies the parse flags are
+    checked a second time for being a JSON object.
     """
     is_range = F.col("api") == "range"
     parsed = kept.withColumn(
-        "_env",
-        F.when(is_range, F.from_json("body", RANGE_ENVELOPE).resultats.cast("array<string>")),
-    ).withColumn(
-        "_res",
-        F.when(~is_range, F.from_json("body", PAGE_ENVELOPE).results),
+        "_range", F.when(is_range, F.from_json("body", RANGE_ENVELOPE, PARSE_OPTIONS))
+    ).withColumn("_page", F.when(~is_range, F.from_json("body", PAGE_ENVELOPE, PARSE_OPTIONS)))
+    parsed = parsed.select(
+        "*",
+        F.col("_range.resultats").alias("_env"),
+        F.col("_page.results").alias("_res"),
+        F.when(is_range, F.col("_range").isNotNull()).otherwise(F.col("_page").isNotNull()).alias("_parsed"),
+        F.coalesce(F.col("_range._bad"), F.col("_page._bad")).isNotNull().alias("_flagged"),
+    ).drop("_range", "_page")
+    # A parsed body is an object unless it was flagged; a flagged one is checked on its own.
+    is_object = (
+        F.when(~F.col("_parsed"), F.lit(False))
+        .when(~F.col("_flagged"), F.lit(True))
+        .otherwise(is_json_object("body"))
     )
     first_result = F.get(F.col("_res"), 0)
     step = parsed.select(
         "*",
-        is_json_object("body").alias("is_object"),
+        is_object.alias("is_object"),
         F.when(is_range, F.col("_env")).otherwise(first_result.hits).alias("records"),
         F.when(~is_range, first_result.nbPages).alias("nb_pages"),
         F.when(~is_range, first_result.nbHits).alias("nb_hits"),
@@ -92,7 +105,7 @@ def classify(kept: DataFrame) -> DataFrame:
         F.when(is_range, range_first("content_range")).alias("r_first"),
         F.when(is_range, range_last("content_range")).alias("r_last"),
         F.when(is_range, range_total("content_range")).alias("r_total"),
-    ).drop("_env", "_res")
+    ).drop("_env", "_res", "_parsed", "_flagged")
 
     status = F.col("status")
     n_records = F.greatest(F.coalesce(F.size("records"), F.lit(0)), F.lit(0))
