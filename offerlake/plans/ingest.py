@@ -195,8 +195,14 @@ def store_classified(model: FeedIngest, path: str) -> DataFrame:
     """Write the classified pages once and return the stored copy.
 
     The raw body is replaced by its parsed records and its first 200 characters, which is all
-    later steps use, so the copy is smaller than the responses and no body is parsed twice.
+    later steps use, so the copy is smaller than the responses and no body is parsed twice. The
+    copy is partitioned by source and day, so a job about some feed-days reads only those.
     """
     stored = model.classified.drop("body")
-    stored.write.mode("overwrite").parquet(path)
-    return model.classified.sparkSession.read.parquet(path)
+    (
+        stored.hint("rebalance", "source", "day")
+        .write.mode("overwrite")
+        .partitionBy("source", "day")
+        .parquet(path)
+    )
+    return stored.sparkSession.read.schema(stored.schema).parquet(path).select(*stored.columns)

@@ -53,10 +53,13 @@ def stored_model(
     """The ingestion model over a stored copy of the classified pages (written if not there yet)."""
     spark = feeds.sparkSession
     path = f"{out_dir}/pages"
+    model = FeedIngest(feeds, feed_runs, page_responses)
     try:
-        stored = spark.read.parquet(path)
+        schema = model.classified.drop("body").schema
+        stored = spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+        stored.limit(0).collect()
     except AnalysisException:
-        stored = store_classified(FeedIngest(feeds, feed_runs, page_responses), path)
+        stored = store_classified(model, path)
     return FeedIngest(feeds, feed_runs, classified=stored)
 
 
