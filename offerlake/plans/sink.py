@@ -48,8 +48,7 @@ def read_daily_ndjson(spark: SparkSession, root: str) -> DataFrame:
     """
     files = (
         spark.read.schema("value string, source string, day date")
-        .option("wholetext", "true")
-        .text(root)
+        .text(root, wholetext=True)
         .select("source", "day", F.col("_metadata.file_name").alias("file_name"), "value")
     )
     lines = files.select(
