@@ -52,10 +52,11 @@ def _model(spark: SparkSession, tables_dir: str) -> FeedIngest:
     return FeedIngest(t.feeds, t.feed_runs, t.page_responses)
 
 
-def _ingested(spark: SparkSession, tables_dir: str, job: str) -> FeedIngest:
-    """The model over pages stored once in a fresh job folder."""
+def _ingested(spark: SparkSession, tables_dir: str) -> FeedIngest:
+    """The model over classified pages stored once in a fresh folder: for jobs that read the
+    pages more than once, so no response body is parsed twice."""
     t = FeedTables(spark, tables_dir)
-    return stored_model(t.feeds, t.feed_runs, t.page_responses, new_job_dir(spark, job))
+    return stored_model(t.feeds, t.feed_runs, t.page_responses, new_job_dir(spark, "classified_pages"))
 
 
 def _zone(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -165,7 +166,7 @@ def unwrap_page_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def concat_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.concat_pages_report(_model(spark, tables_dir))
+    return reports.concat_pages_report(_ingested(spark, tables_dir))
 
 
 # --- counts and errors ------------------------------------------------------------------------
@@ -272,19 +273,20 @@ def resume_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_daily_ndjson(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the landed records as daily NDJSON partitions and return the lines read back."""
-    landed = _ingested(spark, tables_dir, "write_daily_ndjson").landed
+    landed = _ingested(spark, tables_dir).landed
     root = f"{new_job_dir(spark, 'write_daily_ndjson')}/landing"
     write_ndjson_partitions(landed, root)
     return read_daily_ndjson(spark, root)
 
 
 def encode_ndjson(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return encode_ndjson_op(_model(spark, tables_dir).landed)
+    return encode_ndjson_op(_ingested(spark, tables_dir).landed)
 
 
 def landing_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = _model(spark, tables_dir)
-    return landing_manifest_op(m.landed, m.feeds)
+    counts = m.landed_counts.withColumnRenamed("n_records", "n_lines")
+    return landing_manifest_op(counts, m.feeds)
 
 
 def merge_into_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -296,7 +298,7 @@ def merge_into_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def landing_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = FeedTables(spark, tables_dir)
-    m = _model(spark, tables_dir)
+    m = _ingested(spark, tables_dir)
     return landing_diff_op(m.landed, landing_ops.read_landing_zone(t.landing_lines), t.feeds)
 
 

@@ -172,6 +172,13 @@ class FeedIngest:
         marked = lp.withColumn("_latest", latest)
         return marked.where(F.col("run_id") == F.col("_latest.run_id")).select("run_id", "page_no")
 
+    @cached_property
+    def landed_counts(self) -> DataFrame:
+        """Records landed per (source, day) that lands, from page-level rows only."""
+        sizes = self.landed_pages.select("run_id", "page_no", "source", "day", "n_records")
+        win = sizes.join(self.winner_pages, ["run_id", "page_no"], "left_semi")
+        return win.groupBy("source", "day").agg(F.sum("n_records").cast("long").alias("n_records"))
+
     @cached_property
     def landed(self) -> DataFrame:
         """The landed rows: the winner's records of each (source, day), range records cleaned."""
@@ -195,14 +202,9 @@ def store_classified(model: FeedIngest, path: str) -> DataFrame:
     """Write the classified pages once and return the stored copy.
 
     The raw body is replaced by its parsed records and its first 200 characters, which is all
-    later steps use, so the copy is smaller than the responses and no body is parsed twice. The
-    copy is partitioned by source and day, so a job about some feed-days reads only those.
+    later steps use, so the copy is smaller than the responses and no body is parsed twice.
+    Parquet is columnar: steps that need only page-level columns never read the records.
     """
     stored = model.classified.drop("body")
-    (
-        stored.hint("rebalance", "source", "day")
-        .write.mode("overwrite")
-        .partitionBy("source", "day")
-        .parquet(path)
-    )
-    return stored.sparkSession.read.schema(stored.schema).parquet(path).select(*stored.columns)
+    stored.write.mode("overwrite").parquet(path)
+    return stored.sparkSession.read.schema(stored.schema).parquet(path)

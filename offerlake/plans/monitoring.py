@@ -31,7 +31,7 @@ def feed_health_daily(model: FeedIngest) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("n_runs"),
         F.count(F.when(F.col("withheld"), 1)).cast("long").alias("runs_withheld"),
     )
-    landed = model.landed.groupBy("source", "day").agg(F.count(F.lit(1)).cast("long").alias("records_landed"))
+    landed = model.landed_counts.withColumnRenamed("n_records", "records_landed")
     return (
         runs.join(pages, ["source", "day"], "left")
         .join(landed, ["source", "day"], "left")

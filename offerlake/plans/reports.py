@@ -106,8 +106,10 @@ def batch_counts(model: FeedIngest, landed: DataFrame | None = None) -> DataFram
 
     `landed` may be a stored copy of the model's landed rows.
     """
-    rows = model.landed if landed is None else landed
-    counts = rows.groupBy("source", "day").agg(F.count(F.lit(1)).alias("_n"))
+    if landed is None:
+        counts = model.landed_counts.withColumnRenamed("n_records", "_n")
+    else:
+        counts = landed.groupBy("source", "day").agg(F.count(F.lit(1)).alias("_n"))
     days = model.runs.select("source", "day").distinct()
     return days.join(counts, ["source", "day"], "left").select(
         "source", "day", F.coalesce("_n", F.lit(0)).cast("long").alias("n_records")
@@ -220,7 +222,7 @@ def missing_days(
         "source",
         F.explode(F.sequence(F.to_date(F.lit(first_day)), F.to_date(F.lit(last_day)))).alias("day"),
     )
-    new = model.landed.select("source", "day")
+    new = model.landed_counts.select("source", "day")
     old = landing_lines.select("source", "day")
     gaps = span.join(new, ["source", "day"], "left_anti").join(old, ["source", "day"], "left_anti")
     return gaps.select("source", "day", day_start_ts(F.date_add("day", 1)).alias("backfill_run_ts"))

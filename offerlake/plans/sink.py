@@ -72,10 +72,10 @@ def read_daily_ndjson(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def landing_manifest(landed: DataFrame, feeds: DataFrame) -> DataFrame:
+def landing_manifest(counts: DataFrame, feeds: DataFrame) -> DataFrame:
     """The logical object of each landed feed-day: `<prefix>/offres_<YYYY-MM-DD>.json`, its
-    `gs://<bucket>/...` URI and line count."""
-    counts = landed.groupBy("source", "day").agg(F.count(F.lit(1)).cast("long").alias("n_lines"))
+    `gs://<bucket>/...` URI and line count. `counts` holds (source, day, n_lines) of the landed
+    feed-days."""
     j = counts.join(feeds.select("source", "prefix", "bucket"), "source", "inner")
     name = F.concat(F.col("prefix"), F.lit("/offres_"), F.date_format("day", "yyyy-MM-dd"), F.lit(".json"))
     return j.select(

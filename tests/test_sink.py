@@ -73,8 +73,8 @@ def test_manifest_names_the_daily_object(spark):
         [("f", "range", "data", 150, 3000, None, "range-feed/data", "raw")],
         "source string, api string, keyword string, page_size int, guard int, country string, prefix string, bucket string",
     )
-    landed = _rows(spark, [("f", D1, 1, 0, 0, "{}"), ("f", D1, 1, 0, 1, "{}")])
-    row = landing_manifest(landed, feeds).first()
+    counts = spark.createDataFrame([("f", D1, 2)], "source string, day date, n_lines long")
+    row = landing_manifest(counts, feeds).first()
     assert row.object_name == "range-feed/data/offres_2024-01-15.json"
     assert row.uri == "gs://raw/range-feed/data/offres_2024-01-15.json"
     assert row.n_lines == 2
