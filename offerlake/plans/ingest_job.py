@@ -26,10 +26,11 @@ from offerlake.plans.sink import write_daily_ndjson
 LANDED_SCHEMA = "run_id long, page_no int, pos int, payload string, source string, day date"
 
 
-def _write_landed(landed: DataFrame, out_dir: str) -> DataFrame:
+def _write_landed(landed: DataFrame, days: DataFrame, out_dir: str) -> DataFrame:
     """Store the landed rows as Parquet, then write the NDJSON landing from that copy.
 
-    Both writes replace only the (source, day) partitions present in `landed`. The Parquet write
+    `days` names the (source, day) pairs of the batch. Both writes replace only the partitions
+    present in `landed`. The Parquet write
     rebalances on (source, day): adaptive execution splits a day too large for one task and packs
     small days together. Returns the stored rows of this batch.
     """
@@ -42,7 +43,7 @@ def _write_landed(landed: DataFrame, out_dir: str) -> DataFrame:
         .parquet(f"{out_dir}/landed")
     )
     stored = spark.read.schema(LANDED_SCHEMA).parquet(f"{out_dir}/landed").select(*LANDED_COLUMNS)
-    batch = stored.join(landed.select("source", "day").distinct(), ["source", "day"], "left_semi")
+    batch = stored.join(days, ["source", "day"], "left_semi")
     write_daily_ndjson(batch, f"{out_dir}/landing")
     return batch
 
@@ -68,8 +69,8 @@ def run_ingestion(
 ) -> tuple[FeedIngest, IngestOutputs]:
     """Land every feed and day in one write and write the count and error tables beside it."""
     model = stored_model(feeds, feed_runs, page_responses, out_dir)
-    landed = _write_landed(model.landed, out_dir)
-    batch_counts(model, landed).write.mode("overwrite").parquet(f"{out_dir}/batch_counts")
+    _write_landed(model.landed, model.landed_counts.select("source", "day"), out_dir)
+    batch_counts(model).write.mode("overwrite").parquet(f"{out_dir}/batch_counts")
     error_report(model).write.mode("overwrite").parquet(f"{out_dir}/error_report")
     outputs = IngestOutputs(
         landing=f"{out_dir}/landing",
@@ -91,8 +92,7 @@ def rerun_days(
         model.runs.where(F.lower(F.trim("trigger")) == "backfill").select("source", "day").distinct()
     )
     rows = model.landed.join(chosen, ["source", "day"], "left_semi")
-    _write_landed(rows, out_dir)
-    return rows
+    return _write_landed(rows, chosen, out_dir)
 
 
 def _committed(spark: SparkSession, out_dir: str) -> DataFrame | None:
@@ -129,9 +129,10 @@ def resumable_ingestion(
         committed = _committed(spark, out_dir)
         if committed is not None:
             todo = todo.join(committed.select("source", "day"), ["source", "day"], "left_anti")
+        todo = todo.checkpoint()
         rows = model.landed.join(todo, ["source", "day"], "left_semi")
-        _write_landed(rows, out_dir)
-        commits = rows.groupBy("source", "day").agg(F.count(F.lit(1)).cast("long").alias("n_lines"))
+        written = _write_landed(rows, todo, out_dir)
+        commits = written.groupBy("source", "day").agg(F.count(F.lit(1)).cast("long").alias("n_lines"))
         commits.write.mode("append").parquet(f"{out_dir}/commits")
         done += 1
     try:
