@@ -126,3 +126,16 @@ def test_line_length_quantiles_are_observed_sizes(spark):
     row = landing.line_length_quantiles(lines).first()
     assert row.n_lines == 100
     assert (row.p50, row.p90, row.p99) == (50, 90, 99)
+
+
+def test_off_window_records_on_built_rows(spark):
+    recs = [
+        '{"id":"1","created_at":"2025-10-01T01:00:00+02:00"}',
+        '{"id":"2","created_at":"2025-09-28T10:00:00Z"}',
+        '{"id":"3","created_at":"2025-10-01T23:59:59.999Z"}',
+        '{"id":"4","created_at":"2025-10-02T00:00:00Z"}',
+    ]
+    zone = landing.read_landing_zone(_lines(spark, recs, source="rng"))
+    typed = offers.typed_offer_fields(landing.objects_only(landing.with_api(zone, _feeds(spark))))
+    got = sorted((r.line_no, str(r.record_day), r.lag_days) for r in offers.off_window_records(typed).collect())
+    assert got == [(1, "2025-09-30", 1), (2, "2025-09-28", 3), (4, "2025-10-02", -1)]
