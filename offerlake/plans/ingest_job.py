@@ -139,3 +139,40 @@ def resumable_ingestion(
         return spark.read.schema(LANDED_SCHEMA).parquet(f"{out_dir}/landed").select(*LANDED_COLUMNS)
     except AnalysisException:
         return spark.createDataFrame([], model.landed.schema)
+
+
+def ingest_live(
+    feeds: DataFrame,
+    feed_runs: DataFrame,
+    transport,
+    out_dir: str,
+    parallelism: int = 8,
+) -> tuple[FeedIngest, IngestOutputs]:
+    """Ask the live feeds through `transport` for every valid run, then land what came back.
+
+    First the page 0 of every run is asked and stored; the rest of each run's plan comes from its
+    stored first page (range steps up to the guard, or nbPages) and is asked and stored as well.
+    All planned pages are asked at once, as a parallel read does; the stop rule then keeps each
+    run's good prefix. The landing, counts and errors are written as by `run_ingestion`.
+    """
+    from offerlake.operators.paging import render_requests
+    from offerlake.sources.transport import append_responses, fetch_pages
+
+    store = f"{out_dir}/responses"
+    first = FeedIngest(feeds, feed_runs, feed_runs.sparkSession.createDataFrame([], RESPONSE_SCHEMA))
+    first_plan = first.plan.where(F.col("page_no") == 0)
+    requests0 = first_plan.join(render_requests(first_plan, first.runs), ["run_id", "page_no"])
+    stored = append_responses(fetch_pages(requests0, transport, parallelism), store)
+
+    after_first = FeedIngest(feeds, feed_runs, stored)
+    rest = after_first.plan.where(F.col("page_no") > 0)
+    requests = rest.join(render_requests(rest, after_first.runs), ["run_id", "page_no"])
+    append_responses(fetch_pages(requests, transport, parallelism), store)
+    responses = feeds.sparkSession.read.parquet(store)
+    return run_ingestion(feeds, feed_runs, responses, out_dir)
+
+
+RESPONSE_SCHEMA = (
+    "response_id long, run_id long, source string, page_no int, request_range string, attempt int, "
+    "fetched_at timestamp, status int, content_range string, body string, elapsed_ms int"
+)
