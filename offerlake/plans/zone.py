@@ -14,6 +14,7 @@ from pyspark.sql.utils import AnalysisException
 from offerlake.functions.json import encode_json_line
 from offerlake.operators.landing import distinct_lines
 from offerlake.operators.offers import offer_ids_from_payload
+from offerlake.storage import shared_dir
 
 ZONE_SCHEMA = "origin string, file_name string, line_no int, line string, source string, day date"
 ZONE_COLUMNS = ("source", "day", "origin", "file_name", "line_no", "line")
@@ -109,54 +110,58 @@ def landing_diff(landed: DataFrame, zone: DataFrame, feeds: DataFrame) -> DataFr
     )
 
 
-OFFER_SCHEMA = "source string, offer_id string, day date, written_at timestamp, file_name string, line_no int, payload string"
+OFFER_SCHEMA = (
+    "source string, offer_id string, day date, written_at timestamp, file_name string, "
+    "line_no int, payload string, bucket int"
+)
+OFFER_BUCKETS = 64
 
 
 def _latest(rows: DataFrame) -> DataFrame:
     latest = F.max(F.struct("day", "written_at", "file_name", "line_no", "payload"))
-    agg = rows.groupBy("source", "offer_id").agg(latest.alias("_v"))
+    agg = rows.groupBy("source", "offer_id", "bucket").agg(latest.alias("_v"))
     return agg.select(
-        "source", "offer_id", "_v.day", "_v.written_at", "_v.file_name", "_v.line_no", "_v.payload"
+        "source", "offer_id", "_v.day", "_v.written_at", "_v.file_name", "_v.line_no", "_v.payload",
+        "bucket",
     )
 
 
-def upsert_offers(rows: DataFrame, table_path: str) -> DataFrame:
+def upsert_offers(rows: DataFrame, table_path: str, n_buckets: int = OFFER_BUCKETS) -> DataFrame:
     """Merge offer lines into the current-offer table at `table_path`, keyed by (source, offer_id).
 
     The version with the latest day wins, then the latest write, then the greatest file name and
-    line number; an older day arriving late never replaces a newer version. The table is
-    rewritten as a new snapshot beside the old one and then becomes current, so a failure leaves
-    the previous snapshot intact. Returns the current table.
+    line number; an older day arriving late never replaces a newer version. The table is split
+    into `n_buckets` partitions by a hash of the key, and a merge rewrites only the buckets its
+    rows fall in (dynamic partition overwrite). The merged buckets are checkpointed first, so the
+    write never reads the partitions it replaces. Returns the current table.
     """
     spark = rows.sparkSession
+    shared_dir(spark)
+    bucket = F.pmod(F.xxhash64("source", "offer_id"), F.lit(n_buckets)).cast("int")
     incoming = rows.where(F.col("offer_id").isNotNull()).select(
-        "source", "offer_id", "day", "written_at", "file_name", "line_no", "payload"
+        "source", "offer_id", "day", "written_at", "file_name", "line_no", "payload", bucket.alias("bucket")
     )
+    touched = sorted(r[0] for r in incoming.select("bucket").distinct().collect())
     current = read_offer_table(spark, table_path)
-    merged = _latest(incoming if current is None else incoming.unionByName(current))
-    snapshot = f"{table_path}/snapshot={_next_snapshot(spark, table_path)}"
-    merged.write.mode("overwrite").parquet(snapshot)
+    if current is not None:
+        incoming = incoming.unionByName(current.where(F.col("bucket").isin(touched)))
+    merged = _latest(incoming).checkpoint()
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket")
+        .parquet(table_path)
+    )
     return read_offer_table(spark, table_path).select(
         "source", "offer_id", "day", "file_name", "line_no", "payload"
     )
 
 
-def _snapshots(spark, table_path: str) -> list[int]:
+def read_offer_table(spark, table_path: str) -> DataFrame | None:
+    """The current offer table, or None before the first merge."""
     try:
-        df = spark.read.schema(OFFER_SCHEMA + ", snapshot int").parquet(table_path)
-        return sorted(r[0] for r in df.select("snapshot").distinct().collect())
+        table = spark.read.schema(OFFER_SCHEMA).parquet(table_path)
+        table.limit(0).collect()
+        return table
     except AnalysisException:
-        return []
-
-
-def _next_snapshot(spark, table_path: str) -> int:
-    snaps = _snapshots(spark, table_path)
-    return (snaps[-1] + 1) if snaps else 0
-
-
-def read_offer_table(spark, table_path: str) -> DataFrame | None:
-    """The current snapshot of the offer table, or None before the first merge."""
-    snaps = _snapshots(spark, table_path)
-    if not snaps:
         return None
-    return spark.read.schema(OFFER_SCHEMA).parquet(f"{table_path}/snapshot={snaps[-1]}")
