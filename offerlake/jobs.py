@@ -65,7 +65,8 @@ def _zone(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = FeedTables(spark, tables_dir)
-    return landing_ops.objects_only(landing_ops.with_api(landing_ops.read_landing_zone(t.landing_lines), t.feeds))
+    zone = landing_ops.read_landing_zone(t.landing_lines)
+    return landing_ops.objects_only(landing_ops.with_api(zone, t.feeds))
 
 
 def _typed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,6 +86,7 @@ def validate_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def previous_day_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each run instant mapped to the UTC day it asks for, with the day's bounds as ISO text and epoch seconds."""
     return previous_day_window_op(FeedTables(spark, tables_dir).feed_runs)
 
 
@@ -104,6 +106,7 @@ def persist_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_bad_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Responses that cannot be used, with a reason, written to a quarantine table."""
     rows = reports.quarantine_bad_responses(_model(spark, tables_dir))
     out = new_job_dir(spark, "quarantine_bad_responses")
     rows.write.mode("overwrite").parquet(f"{out}/quarantine")
@@ -111,26 +114,32 @@ def quarantine_bad_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def classify_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class (ok, empty, http_error, no_range, fatal) of every kept response of a valid run."""
     return reports.classify_responses(_model(spark, tables_dir))
 
 
 def parse_content_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First, last and total offsets of every range header, null where the header holds no range."""
     return reports.parse_content_range(FeedTables(spark, tables_dir).page_responses)
 
 
 def plan_range_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every offset range each range run would ask for after its first page, before the guard."""
     return reports.plan_range_requests(_model(spark, tables_dir))
 
 
 def cap_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The range plan limited by each feed's guard: at most 22 requests with guard 3000 and 150 a page."""
     return reports.cap_offsets(_model(spark, tables_dir))
 
 
 def plan_page_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The page numbers each page-feed run reads: 0 to nbPages - 1 of its first page, uncapped."""
     return reports.plan_page_requests(_model(spark, tables_dir))
 
 
 def render_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The request of every planned page: range-feed query parameters or the page feed's parameter string."""
     from offerlake.operators.paging import render_requests as render
 
     m = _model(spark, tables_dir)
@@ -138,34 +147,42 @@ def render_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_range_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every planned range request with its recorded response, pages after a failure included."""
     return reports.scan_range_pages(_model(spark, tables_dir))
 
 
 def scan_numbered_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every planned page-feed request with its recorded response, pages after a failure included."""
     return reports.scan_numbered_pages(_model(spark, tables_dir))
 
 
 def stop_at_first_bad_page(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which planned pages land: those before a run's first page that is not ok, none if it is fatal."""
     return reports.stop_at_first_bad_page(_model(spark, tables_dir))
 
 
 def requests_issued(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The requests a serial reader makes: each next page only after the previous one was ok."""
     return reports.requests_issued(_model(spark, tables_dir))
 
 
 def request_counts_per_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Planned, issued, recorded and landed pages of every valid run, for quota and completeness checks."""
     return reports.request_counts_per_run(_model(spark, tables_dir))
 
 
 def unwrap_range_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The records of every ok range page, in order, as received."""
     return reports.unwrap_range_records(_model(spark, tables_dir))
 
 
 def unwrap_page_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hits of every ok page-feed page, with the page and hit counts of the first result."""
     return reports.unwrap_page_hits(_model(spark, tables_dir))
 
 
 def concat_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of every run's landed pages in arrival order, duplicates kept, before the day's winner is chosen."""
     return reports.concat_pages_report(_ingested(spark, tables_dir))
 
 
@@ -173,6 +190,7 @@ def concat_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def page_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records on each page read, beside the totals the run's first page announced."""
     return reports.page_counts(_model(spark, tables_dir))
 
 
@@ -193,34 +211,42 @@ def error_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def day_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far every valid run got: pages and records landed, where and why it stopped, withheld or not."""
     return reports.day_outcomes(_model(spark, tables_dir))
 
 
 def loss_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Announced against landed records per run, flagging loss to the offset guard or an early stop."""
     return reports.loss_report(_model(spark, tables_dir))
 
 
 def dropped_good_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Good pages a parallel read fetched that never land because an earlier page of the run failed."""
     return reports.dropped_good_pages(_model(spark, tables_dir))
 
 
 def fatal_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs withheld entirely, with the page that could not be read and why."""
     return reports.fatal_days(_model(spark, tables_dir))
 
 
 def retry_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed: rows, copies, pages, retried pages and pages a retry recovered."""
     return reports.retry_summary(FeedTables(spark, tables_dir).page_responses)
 
 
 def latest_run_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which run's batch stands for each feed and day when a day was run several times."""
     return reports.latest_run_per_day(_model(spark, tables_dir))
 
 
 def skip_empty_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every feed and day that was run, whether anything is written (an empty rerun writes nothing)."""
     return reports.skip_empty_batches(_model(spark, tables_dir))
 
 
 def missing_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backfill plan: feed-days of the span with nothing landed, and the run instant that asks for each."""
     t = FeedTables(spark, tables_dir)
     return reports.missing_days(_model(spark, tables_dir), t.landing_lines, SPAN_FIRST_DAY, SPAN_LAST_DAY)
 
@@ -259,6 +285,7 @@ def ingest_page_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rerun_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Re-land only the feed-days that have a backfill run, leaving every other day as it was."""
     t = FeedTables(spark, tables_dir)
     return rerun_days_job(t.feeds, t.feed_runs, t.page_responses, new_job_dir(spark, "rerun_days"))
 
@@ -280,16 +307,19 @@ def write_daily_ndjson(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def encode_ndjson(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each landed record as one compact JSON line, non-ASCII text and nulls kept."""
     return encode_ndjson_op(_ingested(spark, tables_dir).landed)
 
 
 def landing_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily object of each landed feed-day: its name, storage URI and line count."""
     m = _model(spark, tables_dir)
     counts = m.landed_counts.withColumnRenamed("n_records", "n_lines")
     return landing_manifest_op(counts, m.feeds)
 
 
 def merge_into_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert the landed batch into a landing-zone table: landed days replace their partitions wholly."""
     t = FeedTables(spark, tables_dir)
     out = new_job_dir(spark, "merge_into_landing")
     landed = stored_model(t.feeds, t.feed_runs, t.page_responses, out).landed
@@ -297,6 +327,7 @@ def merge_into_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def landing_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Before replacing stored days: new and stored lines, and offer ids added and removed, per landed day."""
     t = FeedTables(spark, tables_dir)
     m = _ingested(spark, tables_dir)
     return landing_diff_op(m.landed, landing_ops.read_landing_zone(t.landing_lines), t.feeds)
@@ -314,6 +345,7 @@ def read_landing_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def invalid_json_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing lines that are blank or not JSON, with the reason, written to a quarantine table."""
     lines = FeedTables(spark, tables_dir).landing_lines
     out = new_job_dir(spark, "invalid_json_lines")
     landing_ops.invalid_json_lines(lines).write.mode("overwrite").parquet(f"{out}/quarantine")
@@ -321,10 +353,12 @@ def invalid_json_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def typed_offer_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The named offer fields of every stored JSON object as typed columns."""
     return _typed(spark, tables_dir)
 
 
 def null_empty_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored line with each empty JSON object replaced by null, at any depth."""
     from offerlake.functions.json import null_empty_objects as clean
 
     return _zone(spark, tables_dir).select(
@@ -333,62 +367,77 @@ def null_empty_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def empty_object_census(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Empty JSON objects left per feed and day of the landing zone."""
     return landing_ops.empty_object_census(_zone(spark, tables_dir))
 
 
 def payload_field_census(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which field paths occur with which JSON types per api, and in how many lines."""
     return landing_ops.payload_field_census(_objects(spark, tables_dir))
 
 
 def landed_bytes_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files, lines and bytes of every feed-day of the landing zone, bad lines included."""
     return landing_ops.landed_bytes_per_day(FeedTables(spark, tables_dir).landing_lines)
 
 
 def late_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing files written a day or more after their day ended, such as backfills."""
     return landing_ops.late_landings(FeedTables(spark, tables_dir).landing_lines)
 
 
 def approx_line_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of stored line sizes per feed."""
     return landing_ops.line_length_quantiles(FeedTables(spark, tables_dir).landing_lines)
 
 
 def filter_keyword(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored offers whose title holds the search keyword as a whole word."""
     return offer_ops.filter_keyword(_typed(spark, tables_dir), SEARCH_KEYWORD)
 
 
 def filter_created_between(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored range-feed offers created in the window, both ends inclusive to the second."""
     return offer_ops.filter_created_between(_objects(spark, tables_dir), WINDOW_MIN_ISO, WINDOW_MAX_ISO)
 
 
 def filter_published_between(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored page-feed offers whose integer publication epoch lies in the window."""
     return offer_ops.filter_published_between(_objects(spark, tables_dir), WINDOW_MIN_TS, WINDOW_MAX_TS)
 
 
 def filter_office_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored page-feed offers with at least one office in the country."""
     return offer_ops.filter_office_country(_objects(spark, tables_dir), SEARCH_COUNTRY)
 
 
 def keyword_country_window_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The page feed's search re-run on stored offers: keyword, day and office country."""
     return offer_ops.keyword_country_window_offers(_typed(spark, tables_dir), SEARCH_KEYWORD, SEARCH_COUNTRY)
 
 
 def keyword_created_window_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The range feed's search re-run on stored offers: keyword and creation inside the day."""
     return offer_ops.keyword_created_window_offers(_typed(spark, tables_dir), SEARCH_KEYWORD)
 
 
 def daily_keyword_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored lines, JSON objects and keyword matches per feed and day."""
     return offer_ops.daily_keyword_counts(_zone(spark, tables_dir), _typed(spark, tables_dir), SEARCH_KEYWORD)
 
 
 def country_offer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored page-feed offers per day and office country code as written."""
     return offer_ops.country_offer_counts(_typed(spark, tables_dir))
 
 
 def off_window_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored offers filed under a day other than their own creation or publication day."""
     return offer_ops.off_window_records(_typed(spark, tables_dir))
 
 
 def repeated_offers_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offers stored more than once within one feed and day; nothing is removed."""
     return offer_ops.repeated_offers_report(_typed(spark, tables_dir))
 
 
@@ -404,18 +453,22 @@ def offer_upsert_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Range-feed offers that several saved searches landed on the same day."""
     return offer_ops.feed_overlap(_typed(spark, tables_dir))
 
 
 def approx_distinct_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct offers per feed across all days."""
     return offer_ops.approx_distinct_offers(_typed(spark, tables_dir))
 
 
 def approx_frequent_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most frequent normalized job titles per api, with their counts."""
     return offer_ops.approx_frequent_titles(_typed(spark, tables_dir))
 
 
 def recommend_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top stored offers for every saved search, scored by the words titles share with its keyword."""
     t = FeedTables(spark, tables_dir)
     return recommend_offers_op(_typed(spark, tables_dir), t.feeds)
 
