@@ -182,3 +182,14 @@ SELECT source, offer_id, MIN(day) AS first_day, MAX(day) AS last_day,
        COUNT(DISTINCT day) AS n_days, COUNT(*) AS n_lines
 FROM ids WHERE offer_id IS NOT NULL GROUP BY source, offer_id
 """
+
+PERSIST_RESPONSES_SQL = """
+WITH runs AS (
+  SELECT DISTINCT run_id,
+         CASE WHEN run_ts IS NULL THEN NULL
+              ELSE DATE '1970-01-01' + CAST(floor(epoch(run_ts) / 86400) AS INTEGER) - 1 END AS day
+  FROM feed_runs)
+SELECT DISTINCT p.response_id, p.run_id, p.source, r.day, p.page_no, p.attempt, p.fetched_at,
+       p.status, p.content_range, p.body
+FROM page_responses p LEFT JOIN runs r ON r.run_id = p.run_id
+"""

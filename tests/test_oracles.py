@@ -23,6 +23,8 @@ CASES = [
     ("daily_keyword_counts", jobs.daily_keyword_counts, oracles.DAILY_KEYWORD_COUNTS_SQL),
     ("country_offer_counts", jobs.country_offer_counts, oracles.COUNTRY_OFFER_COUNTS_SQL),
     ("offer_lifetimes", jobs.offer_lifetimes, oracles.OFFER_LIFETIMES_SQL),
+    ("persist_responses", jobs.persist_responses, oracles.PERSIST_RESPONSES_SQL),
+    ("stream_dedup_responses", jobs.stream_dedup_responses, oracles.PERSIST_RESPONSES_SQL),
 ]
 
 
