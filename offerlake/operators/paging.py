@@ -88,21 +88,6 @@ def scan_pages(plan: DataFrame, classified: DataFrame) -> DataFrame:
     )
 
 
-def run_stops(pages: DataFrame) -> DataFrame:
-    """Per run: the first planned page that is not ok (stop_page, stop_class) and withheld.
-
-    A partial aggregate per run, so a run of any size is reduced before the shuffle.
-    """
-    first_bad = F.min(F.when(F.col("class") != "ok", F.struct("page_no", "class")))
-    agg = pages.groupBy("run_id").agg(first_bad.alias("_bad"))
-    return agg.select(
-        "run_id",
-        F.col("_bad.page_no").alias("stop_page"),
-        F.col("_bad.class").alias("stop_class"),
-        F.coalesce(F.col("_bad.class") == "fatal", F.lit(False)).alias("withheld"),
-    )
-
-
 def mark_landed(pages: DataFrame) -> DataFrame:
     """Adds stop_page, stop_class, withheld, landed and issued to every planned page.
 

@@ -85,10 +85,6 @@ class FeedIngest:
         light = self.scan.select(*PAGE_COLUMNS)
         return mark_landed(light)
 
-    @cached_property
-    def stops(self) -> DataFrame:
-        return self.pages.select("run_id", "stop_page", "stop_class", "withheld").dropDuplicates(["run_id"])
-
     @cached_property
     def outcomes(self) -> DataFrame:
         """Per valid run: pages and records landed, where it stopped and why, withheld."""

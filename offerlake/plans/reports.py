@@ -13,7 +13,7 @@ from offerlake.functions.ranges import range_first, range_last, range_total
 from offerlake.functions.windows import day_start_ts, previous_utc_day
 from offerlake.operators.paging import plan_requests
 from offerlake.operators.responses import distinct_responses, keep_latest_attempt
-from offerlake.operators.runs import distinct_runs, validate_runs
+from offerlake.operators.runs import distinct_runs
 from offerlake.operators.unwrap import concat_pages
 from offerlake.plans.ingest import FeedIngest
 
@@ -302,9 +302,4 @@ def parse_content_range(page_responses: DataFrame) -> DataFrame:
         range_first("content_range").alias("first"),
         range_last("content_range").alias("last"),
         range_total("content_range").alias("total"),
-    )
-
-
-def run_log_quarantine(feeds: DataFrame, feed_runs: DataFrame) -> DataFrame:
-    """Runs that do not count, with their reason."""
-    return validate_runs(feeds, feed_runs).where(~F.col("valid"))
+    )
\ No newline at end of file
