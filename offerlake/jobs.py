@@ -445,9 +445,7 @@ def offer_upsert_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current version of every offer per feed, merged into an offer table by (source, offer_id)."""
     from offerlake.plans.zone import upsert_offers
 
-    objects = _objects(spark, tables_dir)
-    typed = offer_ops.typed_offer_fields(objects)
-    rows = typed.join(objects.select("file_name", "line_no", "payload", "written_at"), ["file_name", "line_no"])
+    rows = offer_ops.typed_offer_fields(_objects(spark, tables_dir), keep=("payload", "written_at"))
     out = f"{new_job_dir(spark, 'offer_upsert_by_id')}/offers"
     return upsert_offers(rows, out)
 

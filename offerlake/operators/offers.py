@@ -47,13 +47,14 @@ def _country_codes(v: Column) -> Column:
     )
 
 
-def typed_offer_fields(objects: DataFrame) -> DataFrame:
+def typed_offer_fields(objects: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed offer columns out of JSON-object lines that carry their feed's api.
 
     offer_id: id (range) or objectID (page) when a string. title: title (range) or name (page)
     when a string. offer_ts: created_at as an ISO instant (range) or published_at_timestamp as
     integer epoch seconds (page). country_codes: the string country codes of a hit's offices in
-    order (empty when there are none), null for range lines.
+    order (empty when there are none), null for range lines. Columns named in `keep` (such as
+    payload or written_at) are carried along.
     """
     v = F.try_parse_json("payload")
     parsed = objects.withColumn("_v", v)
@@ -72,6 +73,7 @@ def typed_offer_fields(objects: DataFrame) -> DataFrame:
         F.when(is_range, _string_at(pv, "$.title")).otherwise(_string_at(pv, "$.name")).alias("title"),
         offer_ts.alias("offer_ts"),
         F.when(~is_range, _country_codes(pv)).alias("country_codes"),
+        *keep,
     )
 
 

@@ -114,7 +114,7 @@ OFFER_SCHEMA = (
     "source string, offer_id string, day date, written_at timestamp, file_name string, "
     "line_no int, payload string, bucket int"
 )
-OFFER_BUCKETS = 64
+OFFER_BUCKETS = 16
 
 
 def _latest(rows: DataFrame) -> DataFrame:
@@ -132,8 +132,9 @@ def upsert_offers(rows: DataFrame, table_path: str, n_buckets: int = OFFER_BUCKE
     The version with the latest day wins, then the latest write, then the greatest file name and
     line number; an older day arriving late never replaces a newer version. The table is split
     into `n_buckets` partitions by a hash of the key, and a merge rewrites only the buckets its
-    rows fall in (dynamic partition overwrite). The merged buckets are checkpointed first, so the
-    write never reads the partitions it replaces. Returns the current table.
+    rows fall in (dynamic partition overwrite). The batch is reduced to one version per key first;
+    the merged buckets are checkpointed before the write, so the write never reads the partitions
+    it replaces. Returns the current table.
     """
     spark = rows.sparkSession
     shared_dir(spark)
@@ -141,11 +142,13 @@ def upsert_offers(rows: DataFrame, table_path: str, n_buckets: int = OFFER_BUCKE
     incoming = rows.where(F.col("offer_id").isNotNull()).select(
         "source", "offer_id", "day", "written_at", "file_name", "line_no", "payload", bucket.alias("bucket")
     )
+    incoming = _latest(incoming).checkpoint()
     touched = sorted(r[0] for r in incoming.select("bucket").distinct().collect())
     current = read_offer_table(spark, table_path)
-    if current is not None:
-        incoming = incoming.unionByName(current.where(F.col("bucket").isin(touched)))
-    merged = _latest(incoming).checkpoint()
+    if current is None:
+        merged = incoming
+    else:
+        merged = _latest(incoming.unionByName(current.where(F.col("bucket").isin(touched)))).checkpoint()
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -17,8 +17,7 @@ from offerlake.plans.zone import read_offer_table, upsert_offers
 def _merge_batch(batch: DataFrame, feeds: DataFrame, table_path: str) -> None:
     zone = landing.read_landing_zone(batch)
     objects = landing.objects_only(landing.with_api(zone, feeds))
-    typed = offers.typed_offer_fields(objects)
-    rows = typed.join(objects.select("file_name", "line_no", "payload", "written_at"), ["file_name", "line_no"])
+    rows = offers.typed_offer_fields(objects, keep=("payload", "written_at"))
     upsert_offers(rows, table_path)
 
 
