@@ -3,6 +3,7 @@ restart in between."""
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import functions as F
@@ -82,3 +83,21 @@ def test_offer_stream_keeps_newest_day(spark, sf_check):
     rows = typed.join(objects.select("file_name", "line_no", "payload", "written_at"), ["file_name", "line_no"])
     want = offers.offer_upsert_by_id(rows)
     assert _rows(got) == _rows(want.select(*got.columns))
+
+
+def test_hourly_fetch_counts_drop_late_responses(spark):
+    from offerlake.streaming.fetch_counts import run_fetch_counts_stream
+
+    root = _scratch(spark)
+    schema = "response_id long, source string, status int, fetched_at timestamp"
+    day = dt.datetime(2025, 10, 1)
+    first = [(1, "f", 200, day.replace(hour=5, minute=10)), (2, "f", 500, day.replace(hour=6, minute=20)),
+             (3, "f", 200, day.replace(hour=9, minute=50))]
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(f"{root}/in/a")
+    pattern = f"{root}/in/*/*.parquet"
+    run_fetch_counts_stream(spark, pattern, f"{root}/out", max_files_per_trigger=1)
+    late = [(4, "f", 200, day.replace(hour=5, minute=30)), (5, "f", None, day.replace(hour=12, minute=30))]
+    spark.createDataFrame(late, schema).coalesce(1).write.parquet(f"{root}/in/b")
+    got = run_fetch_counts_stream(spark, pattern, f"{root}/out", max_files_per_trigger=1)
+    rows = sorted((r.window_start.hour, r.n_responses, r.n_failures) for r in got.collect())
+    assert rows == [(5, 1, 0), (6, 1, 1), (9, 1, 0)]
