@@ -86,7 +86,8 @@ def validate_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def previous_day_window(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each run instant mapped to the UTC day it asks for, with the day's bounds as ISO text and epoch seconds."""
+    """Each run instant mapped to the UTC day it asks for, with the day's bounds as ISO text and
+    epoch seconds."""
     return previous_day_window_op(FeedTables(spark, tables_dir).feed_runs)
 
 
@@ -182,7 +183,8 @@ def unwrap_page_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def concat_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records of every run's landed pages in arrival order, duplicates kept, before the day's winner is chosen."""
+    """Records of every run's landed pages in arrival order, duplicates kept, before the day's
+    winner is chosen."""
     return reports.concat_pages_report(_ingested(spark, tables_dir))
 
 
@@ -475,7 +477,8 @@ def recommend_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_health_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per feed and day that was run: runs, withheld runs, pages planned, issued and failed, records landed."""
+    """Per feed and day that was run: runs, withheld runs, pages planned, issued and failed, and
+    records landed."""
     from offerlake.plans.monitoring import feed_health_daily as health
 
     return health(_model(spark, tables_dir))

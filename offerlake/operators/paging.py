@@ -79,9 +79,8 @@ def scan_pages(plan: DataFrame, classified: DataFrame) -> DataFrame:
     class is the response's class, or missing when nothing was recorded for the page.
     """
     resp = classified.drop("source", "day", "api")
-    for c in ("run_ts", "trigger", "keyword", "page_size", "guard", "country", "prefix", "bucket", "nb_pages"):
-        if c in resp.columns:
-            resp = resp.drop(c)
+    run_columns = ("run_ts", "trigger", "keyword", "page_size", "guard", "country", "prefix", "bucket")
+    resp = resp.drop(*[c for c in (*run_columns, "nb_pages") if c in resp.columns])
     j = plan.join(resp, ["run_id", "page_no"], "left")
     return j.withColumn("found", F.col("response_id").isNotNull()).withColumn(
         "class", F.coalesce(F.col("class"), F.lit("missing"))

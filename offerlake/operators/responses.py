@@ -24,7 +24,9 @@ from offerlake.functions.ranges import has_range, range_first, range_last, range
 # The fields read from each body. A body that does not fit (bad syntax, or a field of another JSON
 # type) is also copied into _bad, so only those few bodies need a second look.
 RANGE_ENVELOPE = "struct<resultats: array<string>, _bad: string>"
-PAGE_ENVELOPE = "struct<results: array<struct<hits: array<string>, nbPages: int, nbHits: bigint>>, _bad: string>"
+PAGE_ENVELOPE = (
+    "struct<results: array<struct<hits: array<string>, nbPages: int, nbHits: bigint>>, _bad: string>"
+)
 PARSE_OPTIONS = {"columnNameOfCorruptRecord": "_bad"}
 
 RESPONSE_COLUMNS = (

@@ -20,12 +20,11 @@ from offerlake.plans.ingest import FeedIngest
 def feed_health_daily(model: FeedIngest) -> DataFrame:
     """Per (source, day) with a valid run: runs, withheld runs, pages planned, issued and failed
     (issued with status 400 or more, or no status), and the records of the standing batch."""
+    failed = F.col("status").isNull() | (F.col("status") >= 400)
     pages = model.pages.groupBy("source", "day").agg(
         F.count(F.lit(1)).cast("long").alias("pages_planned"),
         F.count(F.when(F.col("issued"), 1)).cast("long").alias("pages_issued"),
-        F.count(
-            F.when(F.col("issued") & (F.col("status").isNull() | (F.col("status") >= 400)) & F.col("found"), 1)
-        ).cast("long").alias("pages_failed"),
+        F.count(F.when(F.col("issued") & F.col("found") & failed, 1)).cast("long").alias("pages_failed"),
     )
     runs = model.outcomes.groupBy("source", "day").agg(
         F.count(F.lit(1)).cast("long").alias("n_runs"),

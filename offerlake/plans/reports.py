@@ -140,7 +140,8 @@ def loss_report(model: FeedIngest) -> DataFrame:
         "run_id", "api", "page_size", "guard", "r_first", "r_total"
     )
     size = F.col("page_size").cast("long")
-    uncapped = F.when(F.col("r_total") > F.col("r_first"), F.ceil((F.col("r_total") - F.col("r_first")) / size)).otherwise(0)
+    first, total = F.col("r_first"), F.col("r_total")
+    uncapped = F.when(total > first, F.ceil((total - first) / size)).otherwise(0)
     planned_more = model.plan.groupBy("run_id").agg((F.count(F.lit(1)) - 1).alias("_more"))
     stopped = model.pages.groupBy("run_id").agg(F.max((~F.col("landed")).cast("int")).alias("_stopped"))
     out = model.outcomes.select("run_id", "source", "day", "records_landed")

@@ -38,7 +38,9 @@ RESPONSE_COLUMNS = (
 )
 
 
-def response_stream(spark: SparkSession, source_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def response_stream(
+    spark: SparkSession, source_path: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """The recorded responses under `source_path` (a Parquet file or folder) as a stream."""
     schema = spark.read.parquet(source_path).schema
     reader = spark.readStream.schema(schema)
@@ -74,6 +76,9 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 LANDED_SCHEMA = "run_id long, page_no int, pos int, payload string, source string, day date"
+ERROR_SCHEMA = (
+    "run_id long, source string, day date, page_no int, status int, request string, body_head string"
+)
 
 
 def current_state(spark: SparkSession, out_dir: str) -> DataFrame | None:
@@ -86,7 +91,9 @@ def current_state(spark: SparkSession, out_dir: str) -> DataFrame | None:
     return state.join(latest, "batch").drop("batch")
 
 
-def _ingest_batch(batch: DataFrame, batch_id: int, feeds: DataFrame, feed_runs: DataFrame, out_dir: str) -> None:
+def _ingest_batch(
+    batch: DataFrame, batch_id: int, feeds: DataFrame, feed_runs: DataFrame, out_dir: str
+) -> None:
     spark = batch.sparkSession
     store_path = f"{out_dir}/responses"
     batch_runs = batch.select("run_id").distinct()
@@ -171,7 +178,7 @@ def landed_view(spark: SparkSession, out_dir: str) -> DataFrame:
     state = current_state(spark, out_dir)
     landed = _read_or_empty(spark, f"{out_dir}/landed", LANDED_SCHEMA)
     if state is None:
-        return spark.createDataFrame([], "source string, day date, run_id long, page_no int, pos int, payload string")
+        return spark.createDataFrame([], LANDED_SCHEMA).select(*LANDED_COLUMNS)
     winners = state.where(F.col("winner_run_id").isNotNull()).select(
         "source", "day", F.col("winner_run_id").alias("run_id")
     )
@@ -192,9 +199,7 @@ def error_report_view(spark: SparkSession, out_dir: str) -> DataFrame:
     errors = _read(spark, f"{out_dir}/errors")
     cols = ["run_id", "source", "day", "page_no", "status", "request", "body_head"]
     if state is None or errors is None:
-        return spark.createDataFrame(
-            [], "run_id long, source string, day date, page_no int, status int, request string, body_head string"
-        )
+        return spark.createDataFrame([], ERROR_SCHEMA)
     latest = state.select("source", "day", F.col("last_batch").alias("batch"))
     return errors.join(latest, ["source", "day", "batch"], "left_semi").select(*cols)
 
