@@ -22,6 +22,7 @@ from offerlake.plans.ingest_job import (
     resumable_ingestion,
     run_ingestion,
     stored_model,
+    stored_responses_model,
 )
 from offerlake.plans.ingest_job import rerun_days as rerun_days_job
 from offerlake.plans.recommend import recommend_offers as recommend_offers_op
@@ -59,6 +60,13 @@ def _ingested(spark: SparkSession, tables_dir: str) -> FeedIngest:
     return stored_model(t.feeds, t.feed_runs, t.page_responses, new_job_dir(spark, "classified_pages"))
 
 
+def _responses_stored(spark: SparkSession, tables_dir: str) -> FeedIngest:
+    """The model over responses stored once in a fresh folder: each response is read once."""
+    t = FeedTables(spark, tables_dir)
+    out = new_job_dir(spark, "stored_responses")
+    return stored_responses_model(t.feeds, t.feed_runs, t.page_responses, out)
+
+
 def _zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing_ops.read_landing_zone(FeedTables(spark, tables_dir).landing_lines)
 
@@ -149,12 +157,12 @@ def render_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scan_range_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every planned range request with its recorded response, pages after a failure included."""
-    return reports.scan_range_pages(_model(spark, tables_dir))
+    return reports.scan_range_pages(_responses_stored(spark, tables_dir))
 
 
 def scan_numbered_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every planned page-feed request with its recorded response, pages after a failure included."""
-    return reports.scan_numbered_pages(_model(spark, tables_dir))
+    return reports.scan_numbered_pages(_responses_stored(spark, tables_dir))
 
 
 def stop_at_first_bad_page(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -64,6 +64,20 @@ def stored_model(
     return FeedIngest(feeds, feed_runs, classified=stored)
 
 
+def stored_responses_model(
+    feeds: DataFrame, feed_runs: DataFrame, page_responses: DataFrame, out_dir: str
+) -> FeedIngest:
+    """The ingestion model over a stored copy of the responses themselves (bodies included).
+
+    For steps that return the responses: every response is read from its source once, when the
+    copy is written, however many times the model uses it.
+    """
+    path = f"{out_dir}/responses"
+    page_responses.distinct().write.mode("overwrite").parquet(path)
+    stored = feeds.sparkSession.read.schema(page_responses.schema).parquet(path)
+    return FeedIngest(feeds, feed_runs, stored)
+
+
 def run_ingestion(
     feeds: DataFrame, feed_runs: DataFrame, page_responses: DataFrame, out_dir: str
 ) -> tuple[FeedIngest, IngestOutputs]:

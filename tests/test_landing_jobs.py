@@ -126,3 +126,15 @@ def test_landing_diff(spark, sf_check, serial):
         want[key] = (n_new, n_old, len(new_ids - old_ids), len(old_ids - new_ids))
     got = {(r.source, r.day): (r.n_new, r.n_old, r.added, r.removed) for r in jobs.landing_diff(spark, sf_check).collect()}
     assert got == want
+
+
+def test_scans_from_the_stored_responses(spark, sf_check):
+    from offerlake.plans import reports
+    from offerlake.plans.ingest import FeedIngest
+    from offerlake.sources.tables import FeedTables
+
+    t = FeedTables(spark, sf_check)
+    model = FeedIngest(t.feeds, t.feed_runs, t.page_responses)
+    for job, report in ((jobs.scan_range_pages, reports.scan_range_pages), (jobs.scan_numbered_pages, reports.scan_numbered_pages)):
+        got = sorted(tuple(r) for r in job(spark, sf_check).collect())
+        assert got == sorted(tuple(r) for r in report(model).collect())
