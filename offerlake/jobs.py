@@ -205,11 +205,11 @@ def page_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records landed per feed-day that was run, written as a table."""
-    rows = reports.batch_counts(_model(spark, tables_dir))
-    out = f"{new_job_dir(spark, 'batch_counts')}/batch_counts"
-    rows.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    """Records landed per feed-day that was run, zero included: the table the ingestion writes
+    beside its landing."""
+    t = FeedTables(spark, tables_dir)
+    _, outputs = run_ingestion(t.feeds, t.feed_runs, t.page_responses, new_job_dir(spark, "batch_counts"))
+    return spark.read.parquet(outputs.batch_counts)
 
 
 def error_report(spark: SparkSession, tables_dir: str) -> DataFrame:
