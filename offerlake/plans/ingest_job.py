@@ -139,13 +139,13 @@ def resumable_ingestion(
     for batch in range(n_batches):
         if stop_after is not None and done >= stop_after:
             break
-        todo = days.where(F.col("_batch") == batch).drop("_batch")
+        pending = days.where(F.col("_batch") == batch).drop("_batch")
         committed = _committed(spark, out_dir)
         if committed is not None:
-            todo = todo.join(committed.select("source", "day"), ["source", "day"], "left_anti")
-        todo = todo.checkpoint()
-        rows = model.landed.join(todo, ["source", "day"], "left_semi")
-        written = _write_landed(rows, todo, out_dir)
+            pending = pending.join(committed.select("source", "day"), ["source", "day"], "left_anti")
+        pending = pending.checkpoint()
+        rows = model.landed.join(pending, ["source", "day"], "left_semi")
+        written = _write_landed(rows, pending, out_dir)
         commits = written.groupBy("source", "day").agg(F.count(F.lit(1)).cast("long").alias("n_lines"))
         commits.write.mode("append").parquet(f"{out_dir}/commits")
         done += 1

@@ -84,3 +84,20 @@ def test_day_line_numbers(spark):
     rows = _rows(spark, [("f", D1, 1, p, i, "{}") for p in (0, 1, 2) for i in range(p + 1)])
     got = sorted((r.page_no, r.pos, r.line_no) for r in day_line_numbers(rows).collect())
     assert [g[2] for g in got] == [1, 2, 3, 4, 5, 6]
+
+
+def test_landing_files_read_back_as_lines(spark):
+    from offerlake.operators.landing import read_landing_zone
+    from offerlake.sources.landing_files import read_landing_files
+
+    root = _root(spark)
+    rows = [("f", D1, 1, 0, i, json.dumps({"id": i, "t": "é"})) for i in range(4)] + [("g", D2, 2, 0, 0, None)]
+    write_daily_ndjson(_rows(spark, rows), root, files_per_write=2)
+    lines = read_landing_files(spark, root)
+    assert lines.columns == ["source", "day", "file_name", "line_no", "line", "written_at"]
+    zone = sorted((r.source, r.day, r.payload) for r in read_landing_zone(lines).collect())
+    assert zone == sorted([("f", D1, json.dumps({"id": i, "t": "é"}, separators=(",", ":"), ensure_ascii=False)) for i in range(4)] + [("g", D2, "null")])
+    per_file = {}
+    for r in lines.collect():
+        per_file.setdefault(r.file_name, []).append(r.line_no)
+    assert all(sorted(v) == list(range(1, len(v) + 1)) for v in per_file.values())
