@@ -31,7 +31,7 @@ LANDED_COLUMNS = ("source", "day", "run_id", "page_no", "pos", "payload")
 PAGE_COLUMNS = (
     "run_id", "source", "day", "api", "run_ts", "page_no", "range_start", "range_end",
     "request_range", "nb_pages", "found", "response_id", "status", "class", "fatal_reason",
-    "n_records", "body_head",
+    "n_records", "body_head", "r_first", "r_total", "nb_hits",
 )
 
 

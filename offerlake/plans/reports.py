@@ -135,30 +135,35 @@ def day_outcomes(model: FeedIngest) -> DataFrame:
 
 
 def loss_report(model: FeedIngest) -> DataFrame:
-    """Announced against landed records for every run whose first page was ok."""
-    p0 = model.classified.where((F.col("page_no") == 0) & (F.col("class") == "ok")).select(
-        "run_id", "api", "page_size", "guard", "r_first", "r_total"
+    """Announced against landed records for every run whose first page was ok.
+
+    One aggregate over the run's planned pages gives the first page's class and totals, the
+    number of pages planned after it, whether any planned page failed to land, and the records
+    landed; the uncapped plan length follows from the first page's range by arithmetic.
+    """
+    first = F.max(
+        F.when(F.col("page_no") == 0, F.struct("class", "r_first", "r_total", "nb_hits"))
     )
-    size = F.col("page_size").cast("long")
-    first, total = F.col("r_first"), F.col("r_total")
-    uncapped = F.when(total > first, F.ceil((total - first) / size)).otherwise(0)
-    planned_more = model.plan.groupBy("run_id").agg((F.count(F.lit(1)) - 1).alias("_more"))
-    stopped = model.pages.groupBy("run_id").agg(F.max((~F.col("landed")).cast("int")).alias("_stopped"))
-    out = model.outcomes.select("run_id", "source", "day", "records_landed")
-    j = (
-        p0.join(_announced(model), "run_id")
-        .join(planned_more, "run_id")
-        .join(stopped, "run_id")
-        .join(out, "run_id")
+    per_run = model.pages.groupBy("run_id").agg(
+        first.alias("_p0"),
+        (F.count(F.lit(1)) - 1).alias("_more"),
+        F.max((~F.col("landed")).cast("int")).alias("_stopped"),
+        F.sum(F.when(F.col("landed"), F.col("n_records")).otherwise(0)).cast("long").alias("landed"),
     )
-    capped = (F.col("api") == "range") & (uncapped > F.col("_more"))
+    runs = model.runs.select("run_id", "source", "day", "api", "page_size")
+    j = per_run.where(F.col("_p0.class") == "ok").join(runs, "run_id")
+    is_range = F.col("api") == "range"
+    announced = F.when(is_range, F.col("_p0.r_total")).otherwise(F.col("_p0.nb_hits")).cast("long")
+    p, t = F.col("_p0.r_first"), F.col("_p0.r_total")
+    uncapped = F.when(t > p, F.ceil((t - p) / F.col("page_size").cast("long"))).otherwise(0)
+    capped = is_range & (uncapped > F.col("_more"))
     return j.select(
         "run_id",
         "source",
         "day",
-        F.col("announced_total").alias("announced"),
-        F.col("records_landed").alias("landed"),
-        (F.col("announced_total") - F.col("records_landed")).alias("lost"),
+        announced.alias("announced"),
+        "landed",
+        (announced - F.col("landed")).alias("lost"),
         F.coalesce(capped, F.lit(False)).alias("capped"),
         (F.col("_stopped") == 1).alias("stopped"),
     )
