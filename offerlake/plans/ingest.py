@@ -162,22 +162,24 @@ class FeedIngest:
         run_id) among the runs with a landed page: a maximum over the day's landed page rows.
         """
         latest = F.max(F.struct("run_ts", "run_id")).over(Window.partitionBy("source", "day"))
-        lp = self.landed_pages.select("run_id", "page_no", "source", "day", "run_ts")
+        lp = self.landed_pages.select("run_id", "page_no", "source", "day", "run_ts", "n_records")
         marked = lp.withColumn("_latest", latest)
-        return marked.where(F.col("run_id") == F.col("_latest.run_id")).select("run_id", "page_no")
+        return marked.where(F.col("run_id") == F.col("_latest.run_id")).select(
+            "run_id", "page_no", "source", "day", "n_records"
+        )
 
     @cached_property
     def landed_counts(self) -> DataFrame:
         """Records landed per (source, day) that lands, from page-level rows only."""
-        sizes = self.landed_pages.select("run_id", "page_no", "source", "day", "n_records")
-        win = sizes.join(self.winner_pages, ["run_id", "page_no"], "left_semi")
-        return win.groupBy("source", "day").agg(F.sum("n_records").cast("long").alias("n_records"))
+        return self.winner_pages.groupBy("source", "day").agg(
+            F.sum("n_records").cast("long").alias("n_records")
+        )
 
     @cached_property
     def landed(self) -> DataFrame:
         """The landed rows: the winner's records of each (source, day), range records cleaned."""
         recs = self.classified.select("run_id", "page_no", "source", "day", "api", "records")
-        win = recs.join(self.winner_pages, ["run_id", "page_no"], "left_semi")
+        win = recs.join(self.winner_pages.select("run_id", "page_no"), ["run_id", "page_no"], "left_semi")
         out = unwrap_records(win, "source", "day", "api")
         return clean_range_payload(out).select(*LANDED_COLUMNS)
 

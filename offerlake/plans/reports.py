@@ -6,7 +6,7 @@ to the ingestion itself and can be written as tables beside the landing zone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlake.functions.ranges import range_first, range_last, range_total
@@ -77,27 +77,25 @@ def request_counts_per_run(model: FeedIngest) -> DataFrame:
     )
 
 
-def _announced(model: FeedIngest) -> DataFrame:
-    """Per run: the totals its first page announced."""
-    p0 = model.classified.where(F.col("page_no") == 0)
-    total = F.when(F.col("api") == "range", F.col("r_total")).otherwise(F.col("nb_hits"))
-    pages = F.when(F.col("api") == "page", F.col("nb_pages"))
-    return p0.select(
-        "run_id", total.cast("long").alias("announced_total"), pages.cast("int").alias("announced_pages")
-    )
-
-
 def page_counts(model: FeedIngest) -> DataFrame:
-    """Records on each page read (issued and ok), beside the totals its run's first page announced."""
-    ok = model.pages.where(F.col("issued") & (F.col("class") == "ok"))
-    return ok.join(_announced(model), "run_id", "left").select(
+    """Records on each page read (issued and ok), beside the totals its run's first page announced.
+
+    The first page's totals reach the run's other pages through a window over the run's page rows.
+    """
+    run = Window.partitionBy("run_id")
+    first = F.max(F.when(F.col("page_no") == 0, F.struct("r_total", "nb_hits", "nb_pages"))).over(run)
+    pages = model.pages.withColumn("_p0", first)
+    ok = pages.where(F.col("issued") & (F.col("class") == "ok"))
+    is_range = F.col("api") == "range"
+    total = F.when(is_range, F.col("_p0.r_total")).otherwise(F.col("_p0.nb_hits"))
+    return ok.select(
         "run_id",
         "source",
         "day",
         "page_no",
         F.col("n_records").cast("int").alias("n_records"),
-        "announced_total",
-        "announced_pages",
+        total.cast("long").alias("announced_total"),
+        F.when(~is_range, F.col("_p0.nb_pages")).cast("int").alias("announced_pages"),
     )
 
 
