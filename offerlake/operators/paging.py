@@ -45,8 +45,8 @@ def plan_requests(runs: DataFrame, classified: DataFrame, capped: bool = True) -
     """Every planned request of every run: page 0, then the pages its first page announces.
 
     A run whose first page is not ok plans page 0 only. Range rows carry range_start, range_end
-    and request_range (`start-end`); page rows carry nb_pages. `capped=False` gives the range plan
-    before the guard.
+    and request_range (`start-end`); page rows carry nb_pages, the count of a first page that was
+    read (null otherwise). `capped=False` gives the range plan before the guard.
     """
     j = runs.join(page_zero(classified), "run_id", "left")
     ok0 = F.coalesce(F.col("p0_class") == "ok", F.lit(False))
@@ -69,7 +69,7 @@ def plan_requests(runs: DataFrame, classified: DataFrame, capped: bool = True) -
         F.when(is_range, start).alias("range_start"),
         F.when(is_range, end).alias("range_end"),
         F.when(is_range, F.concat_ws("-", start, end)).alias("request_range"),
-        F.when(~is_range, F.col("p0_nb_pages")).alias("nb_pages"),
+        F.when(~is_range & ok0, F.col("p0_nb_pages")).alias("nb_pages"),
     )
 
 
