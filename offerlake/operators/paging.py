@@ -9,7 +9,7 @@ A run reads its first page, then plans the rest from what that page announces:
 
 A serial reader stops at the first page that is not ok, so the pages before it land; if that page
 is fatal the whole run is withheld. A parallel read fetches every planned page, and the same rule
-is applied afterwards as a per-run aggregate (the first bad page) joined back to the pages.
+is applied afterwards: the first bad page is a minimum over the run's page rows (a window).
 """
 
 from __future__ import annotations

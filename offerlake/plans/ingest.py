@@ -9,9 +9,10 @@ stops the job. When a day was run several times, the latest valid run that lands
 record stands for the day (a later partial run beats an earlier complete one; a later empty or
 withheld run does not).
 
-Shuffles: responses are keyed by (run_id, page_no) to pick the kept attempt; everything per run is
-a partial aggregate joined back on run_id; the per-day winner is chosen on a one-row-per-run table.
-No task ever holds a whole run or a whole day of records.
+Shuffles: responses are keyed by (run_id, page_no) to pick the kept attempt. The first bad page
+of a run and the winner of a day are windows over page-level rows (a few numbers a page, never
+records), and the records join back by (run_id, page_no). Per-run and per-day figures are
+aggregates over the same page rows. No task ever holds a whole run or a whole day of records.
 """
 
 from __future__ import annotations
