@@ -97,3 +97,20 @@ def test_keyword_with_special_characters(spark):
 def test_normalize_title(spark):
     df = spark.createDataFrame([("  Data   Engineer\t(H/F) ",)], "t string")
     assert df.select(normalize_title("t")).first()[0] == "data engineer (h/f)"
+
+
+def test_keyword_from_a_column(spark):
+    from offerlake.functions.text import matches_keyword_column
+
+    rows = [
+        ("Data+Cloud engineer", "data+cloud", True),
+        ("data cloud", "data+cloud", False),
+        ("BI & reporting (F/H)", "bi & reporting", True),
+        ("Analyste (DATA)", "(data)", True),
+        ("database", "data", False),
+        ("a.b", "a.b", True),
+        ("axb", "a.b", False),
+    ]
+    df = spark.createDataFrame(rows, "t string, k string, want boolean")
+    got = [(r.want, r.got) for r in df.select("want", matches_keyword_column("t", "k").alias("got")).collect()]
+    assert all(want == got for want, got in got)
