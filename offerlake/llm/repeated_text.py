@@ -369,7 +369,7 @@ def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _covered(runs: list[dict] | None) -> list[tuple[int, int]]:
     """Byte ranges covered by the passages, joined where they touch."""
     out: list[tuple[int, int]] = []
-    for start, end in sorted((r["start"], r["start"] + r["passages"] + LENGTH - 1) for r in runs or []):
+    for start, end in sorted((r["start"], r["start"] + r["passages"] + LENGTH - 1) for r in (() if runs is None else runs)):
         if out and start <= out[-1][1]:
             out[-1] = (out[-1][0], max(end, out[-1][1]))
         else:
