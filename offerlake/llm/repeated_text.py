@@ -11,7 +11,7 @@ the smallest hash. Equal passages have equal anchors, so
    but the earliest of them are marked;
 4. the marked bytes of each document are cut out.
 
-Equal segments are marked at once and travel no further. Anchors that are too frequent for one task
+Equal segments are found by a digest, and all but the earliest are marked as a whole. Anchors that are too frequent for one task
 are resolved passage by passage with a partial aggregate.
 """
 
@@ -24,6 +24,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +35,8 @@ LENGTH, ANCHOR = 100, 32
 CHOICES = LENGTH - ANCHOR + 1
 #: Bytes of text hashed at once (positions take 21 bits), and documents in that text at most.
 CHUNK, CHUNK_DOCS = 1 << 20, 4096
+#: Documents cut into segments at once.
+SLICE = 512
 POSITION_BITS = np.uint64(21)
 #: Text bytes behind one bucket of anchors, and segment bytes in one index.
 BUCKET_BYTES, INDEX_BYTES = 16_000_000, 3_000_000
@@ -117,7 +120,7 @@ def _find_anchors(buckets: int):
                     known = np.repeat(count > FEW, count)
                     # Frequent here, so certainly repeated: only one of them asks on behalf of others.
                     if known.any():
-                        yield _by_doc(doc[known], pos[known])
+                        yield _by_doc(doc[known], pos[known], buckets)
                     send = ~known
                     send[first] = True
                     where = (value[send] % np.uint64(buckets)).astype(np.int32)
@@ -132,15 +135,15 @@ def _find_anchors(buckets: int):
     return run
 
 
-def _by_doc(doc: np.ndarray, pos: np.ndarray) -> pa.RecordBatch:
-    """Anchors known to repeat: bucket -1, one row per document."""
+def _by_doc(doc: np.ndarray, pos: np.ndarray, buckets: int = 1) -> pa.RecordBatch:
+    """Anchors known to repeat, one row per document, without codes; spread over the buckets."""
     order = np.lexsort((pos, doc))
     doc, pos = doc[order], pos[order].astype("<i4")
     first = np.flatnonzero(np.append(True, doc[1:] != doc[:-1]))
     ends = np.append(first[1:], len(doc))
     return pa.RecordBatch.from_arrays(
         [
-            pa.array(np.full(len(first), -1, np.int32)), pa.array([doc[a: a + 1].tobytes() for a in first], pa.binary()),
+            pa.array((doc[first] % buckets).astype(np.int32)), pa.array([doc[a: a + 1].tobytes() for a in first], pa.binary()),
             pa.array([b""] * len(first), pa.binary()), pa.array([pos[a:b].tobytes() for a, b in zip(first, ends)], pa.binary()),
         ],
         ["bucket", "doc_id", "code", "pos"],
@@ -148,29 +151,36 @@ def _by_doc(doc: np.ndarray, pos: np.ndarray) -> pa.RecordBatch:
 
 
 def _repeated_anchors(table: pa.Table) -> pa.Table:
-    """Of one bucket, the anchors whose code occurs at least twice."""
+    """Of one bucket, per document the anchors whose code occurs at least twice."""
+    asked = np.array([len(x) > 0 for x in table.column("code").to_pylist()], bool)
+    known, table = table.filter(pa.array(~asked)), table.filter(pa.array(asked))
     doc, code, pos = (
         np.frombuffer(b"".join(table.column(c).to_pylist()), kind)
         for c, kind in (("doc_id", "<i8"), ("code", "<u4"), ("pos", "<i4"))
     )
     order = np.argsort(code, kind="stable")
     same = code[order][1:] == code[order][:-1]
-    hit = order[np.append(same, False) | np.append(False, same)]
-    return pa.Table.from_batches([_by_doc(doc[hit], pos[hit])]) if len(hit) else table.slice(0, 0)
+    hit = order[np.append(same, False) | np.append(False, same)] if len(order) else order
+    parts = [known.select(["doc_id", "pos"])]
+    if len(hit):
+        parts.append(pa.Table.from_batches([_by_doc(doc[hit], pos[hit])]).select(["doc_id", "pos"]))
+    both = pa.concat_tables(parts)
+    ids = np.frombuffer(b"".join(both.column("doc_id").to_pylist()), "<i8")
+    return pa.table([pa.array(ids), both.column("pos")], ["doc_id", "pos"])
 
 
 def _cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From documents and their repeated anchors: a row per document (anchor null) with its length
-    and hash, and its text if it has segments; a row per segment; and for segments equal to an
-    earlier one of the same chunk only their place (text null)."""
-    names = ["doc_id", "anchor", "start", "passages", "text", "n_bytes", "sha256"]
-    for batch in batches:
+    and hash, and its text if it has segments; and a row per segment with a digest of its text, which
+    is null for segments equal to an earlier one of the same chunk."""
+    names = ["doc_id", "anchor", "digest", "start", "passages", "text", "n_bytes", "sha256"]
+    for batch in (b.slice(at, SLICE) for b in batches for at in range(0, b.num_rows, SLICE)):
         ids = batch.column("doc_id").to_numpy()
         marks = [np.unique(np.frombuffer(b"".join(x or []), "<i4")) for x in batch.column("marks").to_pylist()]
         out = []
         for row in range(batch.num_rows):
             data = batch.column("text")[row].as_py() or b""
-            out.append((int(ids[row]), None, None, None, data if len(marks[row]) else None, len(data), hashlib.sha256(data).hexdigest()))
+            out.append((int(ids[row]), None, None, None, None, data if len(marks[row]) else None, len(data), hashlib.sha256(data).hexdigest()))
         for group in _chunks(batch):
             for rows, text, begin, offset in _pieces(*group):
                 code, starts, chosen = anchors(text, begin)
@@ -194,9 +204,10 @@ def _cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                     new = seen.setdefault(piece, place) is place
                     if not new and seen[piece] == place:
                         continue  # the row itself is repeated
-                    out.append((int(doc[i]), int(anchor[i]), int(start[i]), int(count[i]), piece if new else None, None, None))
+                    digest = xxhash.xxh3_64_intdigest(piece) - (1 << 63) if new else None
+                    out.append((*place[:1], int(anchor[i]), digest, place[1], int(count[i]), None, None, None))
         columns = list(zip(*out)) or [[]] * len(names)
-        kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.int64(), pa.string()]
+        kinds = [pa.int64()] * 3 + [pa.int32(), pa.int32(), pa.binary(), pa.int64(), pa.string()]
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
 
@@ -340,30 +351,35 @@ def find_repeats(docs: DataFrame, many: int = MANY) -> tuple[DataFrame, DataFram
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
     total = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     buckets = max(1, -(-total // BUCKET_BYTES))
-    spots = "bucket int, doc_id binary, code binary, pos binary"
-    found = stored(texts.mapInArrow(_find_anchors(buckets), spots), "repeats-anchors")
-    repeated = found.where("bucket >= 0").groupBy("bucket").applyInArrow(_repeated_anchors, spots).union(found.where("bucket = -1"))
-    marks = repeated.mapInArrow(_unpacked, "doc_id long, pos binary").groupBy("doc_id").agg(F.collect_list("pos").alias("marks"))
-    segments = "doc_id long, anchor long, start int, passages int, text binary, n_bytes long, sha256 string"
-    cut = stored(texts.join(marks, "doc_id", "left").mapInArrow(_cut_segments, segments), "repeats-segments")
-    known = cut.where("anchor is not null and text is null").select("doc_id", "start", "passages")
-    open_ = cut.where("anchor is not null and text is not null").select("doc_id", "anchor", "start", "passages", "text")
-    sizes = cut.where("anchor is not null and text is not null").groupBy("anchor").agg(F.count("*").alias("n"), F.sum(F.octet_length("text")).alias("size"))
-    sizes = stored(sizes.where("n > 1"), "repeats-sizes")
-    shares = max(1, -(-(sizes.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]) // INDEX_BYTES))
-    met = open_.join(sizes.select("anchor", "n"), "anchor")
+    spots = texts.mapInArrow(_find_anchors(buckets), "bucket int, doc_id binary, code binary, pos binary")
+    repeated = spots.groupBy("bucket").applyInArrow(_repeated_anchors, "doc_id long, pos binary")
+    marks = repeated.groupBy("doc_id").agg(F.collect_list("pos").alias("marks"))
+    schema = "doc_id long, anchor long, digest long, start int, passages int, text binary, n_bytes long, sha256 string"
+    cut = stored(texts.join(marks, "doc_id", "left").mapInArrow(_cut_segments, schema), "repeats-segments")
+    read = cut.where("anchor is null").select("doc_id", "n_bytes", "sha256", "text")
+    segments = cut.where("anchor is not null").select("doc_id", "anchor", "digest", "start", "passages")
+    known = segments.where("digest is null").select("doc_id", "start", "passages")
+    segments = segments.where("digest is not null")
+    # Equal segments: the earliest stays open, the others are repeats as a whole.
+    place = F.struct("doc_id", "start", "passages")
+    first = stored(segments.groupBy("anchor", "digest").agg(F.min(place).alias("first"), F.count("*").alias("n")), "repeats-first")
+    several = first.where("n > 1").select("anchor", "digest", "first")
+    equal = segments.join(several, ["anchor", "digest"]).where(place > F.col("first")).select("doc_id", "start", "passages")
+    # Only anchors in different segments can hold further repeats: those are read and indexed.
+    shared = first.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+    open_ = stored(first.select("anchor", "first.*").join(shared, "anchor"), "repeats-open")
+    shares = max(1, -(-open_.count() * (LENGTH + ANCHOR) // INDEX_BYTES))
+    wanted = open_.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "n", "start", "passages")).alias("cuts"))
+    met = read.where("text is not null").select("doc_id", "text").join(wanted, "doc_id").select("doc_id", "text", F.inline("cuts"))
+    met = met.withColumn("text", F.substring("text", F.col("start") + 1, F.col("passages") + LENGTH - 1))
     marked = (
         met.where(F.col("n") <= many).withColumn("share", F.pmod(F.xxhash64("anchor"), F.lit(shares)))
         .groupBy("share").applyInArrow(_mark_repeats, "doc_id long, start int, passages int")
     )
-    runs = known.union(marked).union(_frequent_repeats(met.where(F.col("n") > many)))
-    return cut.where("anchor is null").select("doc_id", "n_bytes", "sha256", "text"), runs
-
-
-def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids = np.frombuffer(b"".join(batch.column("doc_id").to_pylist()), "<i8")
-        yield pa.RecordBatch.from_arrays([pa.array(ids), batch.column("pos")], ["doc_id", "pos"])
+    runs = known.union(equal).union(marked)
+    if open_.where(F.col("n") > many).limit(1).count():
+        runs = runs.union(_frequent_repeats(met.where(F.col("n") > many)))
+    return read, runs
 
 
 def _covered(runs: list[dict] | None) -> list[tuple[int, int]]:
