@@ -7,6 +7,7 @@ Offer records stay JSON text from the decoder to the writer: a struct would merg
 from __future__ import annotations
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import Column
@@ -21,6 +22,13 @@ EMPTY_OBJECT_PATTERN = r'\G((?:[^"{]++|"(?:[^"\\]++|\\.)*+"|\{(?!\s*+\}))*+)\{\s
 # A JSON string literal, escapes included.
 STRING_LITERAL_PATTERN = r'"(?:[^"\\]++|\\.)*+"'
 
+STRING_LITERAL = re.compile(r'"(?:[^"\\]|\\.)*"')
+LONE_SURROGATE = re.compile("[\ud800-\udfff]")
+
+# A string literal without raw control characters, and what valid JSON holds besides its strings.
+STRICT_STRING_PATTERN = r'"(?:[^"\\\x00-\x1f]++|\\.)*+"'
+STRUCTURE_PATTERN = r"^[\s{}\[\],:0-9eE+\-.truefalsn]*$"
+
 # White space that JSON allows around a value.
 JSON_SPACE = " \t\n\r"
 BYTE_ORDER_MARK = "﻿"
@@ -51,46 +59,57 @@ def strip_json_text(col: Column | str) -> Column:
 
 
 def is_json_object(col: Column | str) -> Column:
-    """True when the text is a JSON object (the whole object parses); false otherwise, never null."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(F.json_object_keys(c).isNotNull(), F.lit(False))
+    """True when the text, white space aside, is exactly one JSON object; never null."""
+    trimmed = F.btrim(F.col(col) if isinstance(col, str) else col, F.lit(JSON_SPACE))
+    return is_complete_json(trimmed) & F.coalesce(trimmed.startswith("{"), F.lit(False))
 
 
 def is_complete_json(trimmed: Column | str) -> Column:
     """True when already-trimmed text is exactly one JSON value.
 
-    The parser must accept the text and the last character must close the value the first
-    character opened, which rules out truncated documents and trailing text.
+    The text must be the only element of an array and the only member of an object at once, so it
+    can neither end early nor go on after its value. Spark's parser takes single quotes and raw
+    control characters; what is left without the proper string literals shows them.
     """
     t = F.col(trimmed) if isinstance(trimmed, str) else trimmed
-    first = F.substring(t, 1, 1)
-    last = F.substring(t, -1, 1)
-    parses = (
-        F.when(first == "{", F.json_object_keys(t).isNotNull())
-        .when(first == "[", F.json_array_length(t).isNotNull())
-        .otherwise(F.try_parse_json(t).isNotNull())
-    )
-    closes = (
-        F.when(first == "{", last == "}")
-        .when(first == "[", last == "]")
-        .when(first == '"', last == '"')
-        .when(t.isin("true", "false", "null"), F.lit(True))
-        .otherwise(t.rlike(r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"))
+    one_element = F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1
+    one_member = F.size(F.json_object_keys(F.concat(F.lit('{"v":'), t, F.lit("}")))) == 1
+    structure = F.regexp_replace(t, F.lit(STRICT_STRING_PATTERN), F.lit(""))
+    return F.coalesce((t != "") & one_element & one_member & structure.rlike(STRUCTURE_PATTERN), F.lit(False))
+
+
+def as_json_text(texts: Column, values: Column) -> Column:
+    """Array elements as JSON text. `texts` holds them as Spark reads an array of strings, where a
+    string has lost its quotes; `values` holds the same elements as variants, which tell strings."""
+    quoted = F.zip_with(
+        texts, values, lambda t, v: F.when(F.schema_of_variant(v) == "STRING", F.to_json(v)).otherwise(t)
     )
-    return F.coalesce(closes & parses, F.lit(False))
+    return F.when(F.exists(texts, lambda t: ~t.startswith("{")), quoted).otherwise(texts)
 
 
-def _compact(text: str | None) -> str:
-    if text is None:
-        return "null"
-    return json.dumps(json.loads(text), ensure_ascii=False, separators=(",", ":"))
+def _plain_string(match: re.Match) -> str:
+    """One string literal with every escape undone that a line can do without. Half of a surrogate
+    pair is no character and stays an escape."""
+    literal = match.group()
+    if "\\" not in literal:
+        return literal
+    plain = json.dumps(json.loads(literal), ensure_ascii=False)
+    return LONE_SURROGATE.sub(lambda m: f"\\u{ord(m.group()):04x}", plain)
 
 
 @F.pandas_udf(StringType())
-def encode_json_line(payload: pd.Series) -> pd.Series:
-    """Encode JSON text as one compact line: key order and nulls kept, non-ASCII written as itself.
+def _undo_escapes(line: pd.Series) -> pd.Series:
+    return line.map(lambda x: None if x is None else STRING_LITERAL.sub(_plain_string, x))
+
 
-    Control characters, quote and backslash stay escaped, so the line holds no raw line break.
-    A null payload gives the text null. Runs in Arrow batches on the executors.
+def encode_json_line(col: Column | str) -> Column:
+    """Encode JSON text as one compact line: key order, nulls and numbers kept as written, non-ASCII
+    characters as themselves.
+
+    Control characters, quote and backslash stay escaped, so the line holds no raw line break. A null
+    payload gives the text null. Only lines with escapes to undo pass through Python.
     """
-    return payload.map(_compact)
+    c = F.col(col) if isinstance(col, str) else col
+    compact = F.regexp_replace(F.coalesce(c, F.lit("null")), F.lit(f"({STRING_LITERAL_PATTERN})|[ \\t\\r\\n]+"), F.lit("$1"))
+    escaped = compact.rlike(r"\\[u/]")
+    return F.coalesce(_undo_escapes(F.when(escaped, compact)), compact)

@@ -10,8 +10,8 @@ RANGE_PATTERN = r"(\d+)-(\d+)/(\d+)"
 
 
 def _number(header: Column, group: int) -> Column:
-    found = F.regexp_extract(header, RANGE_PATTERN, group)
-    return F.when(header.rlike(RANGE_PATTERN), F.try_to_number(found, F.lit("9" * 19)).cast("long"))
+    """A number of the match; null when there is none or it does not fit a long."""
+    return F.regexp_extract(header, RANGE_PATTERN, group).try_cast("long")
 
 
 def has_range(header: Column | str) -> Column:

@@ -25,6 +25,11 @@ def distinct_lines(landing_lines: DataFrame) -> DataFrame:
     return landing_lines.select(*cols).distinct()
 
 
+def line_sizes(landing_lines: DataFrame) -> DataFrame:
+    """UTF-8 size of every line, once per (file_name, line_no); the text itself is not shuffled."""
+    return landing_lines.select("source", "day", *LINE_KEY, F.octet_length("line").alias("size")).distinct()
+
+
 def _checked(landing_lines: DataFrame) -> DataFrame:
     lines = distinct_lines(landing_lines)
     trimmed = lines.withColumn("_text", strip_json_text("line"))
@@ -68,11 +73,11 @@ def objects_only(zone: DataFrame) -> DataFrame:
 
 def landed_bytes_per_day(landing_lines: DataFrame) -> DataFrame:
     """Files, lines and bytes (UTF-8, one line break each) of every feed-day, bad lines included."""
-    lines = distinct_lines(landing_lines)
+    lines = line_sizes(landing_lines)
     return lines.groupBy("source", "day").agg(
         F.count_distinct("file_name").cast("long").alias("n_files"),
         F.count(F.lit(1)).cast("long").alias("n_lines"),
-        F.sum(F.octet_length("line") + 1).cast("long").alias("n_bytes"),
+        F.sum(F.col("size") + 1).cast("long").alias("n_bytes"),
     )
 
 
@@ -107,8 +112,8 @@ def line_length_quantiles(landing_lines: DataFrame, accuracy: int = 10_000) -> D
     percentile_approx keeps a bounded sketch per group and returns values that occur in the data;
     with this accuracy the rank error is far below one percent.
     """
-    lines = distinct_lines(landing_lines).select("source", F.octet_length("line").alias("_len"))
-    q = F.percentile_approx("_len", [0.5, 0.9, 0.99], accuracy)
+    lines = line_sizes(landing_lines)
+    q = F.percentile_approx("size", [0.5, 0.9, 0.99], accuracy)
     agg = lines.groupBy("source").agg(F.count(F.lit(1)).cast("long").alias("n_lines"), q.alias("_q"))
     return agg.select(
         "source",

@@ -24,6 +24,10 @@ TYPED_COLUMNS = (
 )
 
 
+# 9999-12-31T23:59:59Z: a larger epoch is in another unit, such as microseconds.
+LAST_EPOCH_SECOND = 253_402_300_799
+
+
 def _string_at(v: Column, path: str) -> Column:
     field = F.try_variant_get(v, path, "variant")
     return F.when(F.schema_of_variant(field) == "STRING", F.try_variant_get(field, "$", "string"))
@@ -34,6 +38,11 @@ def _integer_at(v: Column, path: str) -> Column:
     return F.when(F.schema_of_variant(field) == "BIGINT", F.try_variant_get(field, "$", "bigint"))
 
 
+def epoch_instant(seconds: Column) -> Column:
+    """The instant of an epoch in seconds; null when no timestamp can hold it."""
+    return F.when(F.abs(seconds) <= LAST_EPOCH_SECOND, F.timestamp_seconds(seconds))
+
+
 def _code(office: Column) -> Column:
     return F.try_variant_get(office, "$.country_code", "variant")
 
@@ -61,7 +70,7 @@ def typed_offer_fields(objects: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
     is_range = F.col("api") == "range"
     pv = F.col("_v")
     offer_ts = F.when(is_range, parse_iso_instant(_string_at(pv, "$.created_at"))).otherwise(
-        F.timestamp_seconds(_integer_at(pv, "$.published_at_timestamp"))
+        epoch_instant(_integer_at(pv, "$.published_at_timestamp"))
     )
     return parsed.select(
         "file_name",

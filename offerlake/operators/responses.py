@@ -18,16 +18,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerlake.functions.json import is_json_object
+from offerlake.functions.json import as_json_text, is_json_object
 from offerlake.functions.ranges import has_range, range_first, range_last, range_total
 
-# The fields read from each body. A body that does not fit (bad syntax, or a field of another JSON
-# type) is also copied into _bad, so only those few bodies need a second look.
-RANGE_ENVELOPE = "struct<resultats: array<string>, _bad: string>"
-PAGE_ENVELOPE = (
-    "struct<results: array<struct<hits: array<string>, nbPages: int, nbHits: bigint>>, _bad: string>"
-)
-PARSE_OPTIONS = {"columnNameOfCorruptRecord": "_bad"}
+# The fields read from each body. Only the first element of results is looked into.
+RANGE_ENVELOPE = "struct<resultats: array<string>>"
+PAGE_ENVELOPE = "struct<results: array<string>>"
+RESULT_ENVELOPE = "struct<hits: array<string>, nbPages: int, nbHits: bigint>"
+# First elements that count as an empty result although they are no objects.
+EMPTY_RESULTS = ("null", "false", "0", '""', "[]")
 
 RESPONSE_COLUMNS = (
     "response_id",
@@ -75,39 +74,38 @@ def classify(kept: DataFrame) -> DataFrame:
     Adds: is_object, records (the page's records as JSON text), n_records, r_first, r_last,
     r_total (range header), nb_pages, nb_hits (page feed, first results element), body_head (the
     first 200 characters of the body), class and fatal_reason (no_status, not_json, no_results or
-    no_paging, for fatal pages only). Each body is parsed once; only bodies the parse flags are
-    checked a second time for being a JSON object.
+    no_paging, for fatal pages only).
     """
     is_range = F.col("api") == "range"
-    parsed = kept.withColumn(
-        "_range", F.when(is_range, F.from_json("body", RANGE_ENVELOPE, PARSE_OPTIONS))
-    ).withColumn("_page", F.when(~is_range, F.from_json("body", PAGE_ENVELOPE, PARSE_OPTIONS)))
-    parsed = parsed.select(
+    parsed = kept.select(
         "*",
-        F.col("_range.resultats").alias("_env"),
-        F.col("_page.results").alias("_res"),
-        F.when(is_range, F.col("_range").isNotNull()).otherwise(F.col("_page").isNotNull()).alias("_parsed"),
-        F.coalesce(F.col("_range._bad"), F.col("_page._bad")).isNotNull().alias("_flagged"),
-    ).drop("_range", "_page")
-    # A parsed body is an object unless it was flagged; a flagged one is checked on its own.
-    is_object = (
-        F.when(~F.col("_parsed"), F.lit(False))
-        .when(~F.col("_flagged"), F.lit(True))
-        .otherwise(is_json_object("body"))
+        is_json_object("body").alias("is_object"),
+        F.when(is_range, F.from_json("body", RANGE_ENVELOPE).resultats).alias("_env"),
+        F.when(~is_range, F.from_json("body", PAGE_ENVELOPE).results).alias("_res"),
     )
-    first_result = F.get(F.col("_res"), 0)
+    first = F.get(F.col("_res"), 0)
+    result = F.from_json(first, RESULT_ENVELOPE)
+    body = F.try_parse_json("body")
+    odd_result = F.coalesce(F.to_json(F.try_variant_get(body, "$.results[0]", "variant")), F.lit("null"))
+    range_values = F.try_variant_get(body, "$.resultats", "array<variant>")
+    hit_values = F.try_variant_get(body, "$.results[0].hits", "array<variant>")
     step = parsed.select(
         "*",
-        is_object.alias("is_object"),
-        F.when(is_range, F.col("_env")).otherwise(first_result.hits).alias("records"),
-        F.when(~is_range, first_result.nbPages).alias("nb_pages"),
-        F.when(~is_range, first_result.nbHits).alias("nb_hits"),
-        F.when(~is_range, F.coalesce(F.size("_res") > 0, F.lit(False))).alias("_has_results"),
+        F.when(is_range, as_json_text(F.col("_env"), range_values))
+        .otherwise(as_json_text(result.hits, hit_values)).alias("records"),
+        F.when(~is_range, result.nbPages).alias("nb_pages"),
+        F.when(~is_range, result.nbHits).alias("nb_hits"),
+        F.when(
+            ~is_range,
+            F.when(F.coalesce(F.size("_res"), F.lit(0)) <= 0, F.lit(False))
+            .when(F.coalesce(first.startswith("{"), F.lit(False)), F.lit(True))
+            .otherwise(odd_result.isin(*EMPTY_RESULTS)),
+        ).alias("_has_results"),
         F.when(is_range, has_range("content_range")).alias("_has_range"),
         F.when(is_range, range_first("content_range")).alias("r_first"),
         F.when(is_range, range_last("content_range")).alias("r_last"),
         F.when(is_range, range_total("content_range")).alias("r_total"),
-    ).drop("_env", "_res", "_parsed", "_flagged")
+    ).drop("_env", "_res")
 
     status = F.col("status")
     n_records = F.greatest(F.coalesce(F.size("records"), F.lit(0)), F.lit(0))

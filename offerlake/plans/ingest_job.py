@@ -2,11 +2,12 @@
 
 Layout under the job folder:
 
-    pages/          the kept, classified responses (records parsed, body head kept), written once
+    pages/          the kept, classified responses (records parsed, body head kept), one copy a run
     landing/        NDJSON, source=<source>/day=<YYYY-MM-DD>/part-*.txt
     landed/         the same rows as Parquet with run_id, page_no and pos, same partitions
     batch_counts/   records landed per feed-day that was run, zero included
     error_report/   failed requests with status and body head
+    attempts/       (resumable runs) which copies of the pages are complete, and which are landed
     commits/        (resumable runs) the feed-days whose partitions are complete
 
 Responses are read once, when `pages` is written; everything after reads that copy, so a retried
@@ -15,6 +16,8 @@ task or a second report never reads (or, for a live feed, asks) a page again.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -51,17 +54,46 @@ def _write_landed(landed: DataFrame, days: DataFrame, out_dir: str) -> DataFrame
 def stored_model(
     feeds: DataFrame, feed_runs: DataFrame, page_responses: DataFrame, out_dir: str
 ) -> FeedIngest:
-    """The ingestion model over a stored copy of the classified pages (written if not there yet)."""
-    spark = feeds.sparkSession
-    path = f"{out_dir}/pages"
+    """The ingestion model over a stored copy of the classified pages. Every call stores the pages
+    anew in a folder of its own, so earlier or half-written copies never stand in for them."""
     model = FeedIngest(feeds, feed_runs, page_responses)
+    stored = store_classified(model, f"{out_dir}/pages/{uuid.uuid4().hex}")
+    return FeedIngest(feeds, feed_runs, classified=stored)
+
+
+def _resumed_model(
+    feeds: DataFrame, feed_runs: DataFrame, page_responses: DataFrame, out_dir: str
+) -> tuple[FeedIngest, str]:
+    """The model of the attempt that is still open in this folder, or of a new one, and its name.
+
+    An attempt is recorded once its pages are stored completely, and closed once all its days have
+    landed."""
+    spark = feeds.sparkSession
+    attempts = _read_or_none(spark, f"{out_dir}/attempts")
+    open_ = None
+    if attempts is not None:
+        states = attempts.groupBy("attempt").agg(F.max("at").alias("at"), F.bool_or("closed").alias("closed"))
+        open_ = states.where("not closed").orderBy(F.desc("at")).first()
+    if open_ is None:
+        name = uuid.uuid4().hex
+        store_classified(FeedIngest(feeds, feed_runs, page_responses), f"{out_dir}/pages/{name}")
+        _record_attempt(spark, out_dir, name, closed=False)
+    else:
+        name = open_["attempt"]
+    stored = spark.read.parquet(f"{out_dir}/pages/{name}")
+    return FeedIngest(feeds, feed_runs, classified=stored), name
+
+
+def _record_attempt(spark: SparkSession, out_dir: str, name: str, closed: bool) -> None:
+    row = spark.range(1).select(F.lit(name).alias("attempt"), F.current_timestamp().alias("at"), F.lit(closed).alias("closed"))
+    row.write.mode("append").parquet(f"{out_dir}/attempts")
+
+
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        schema = model.classified.drop("body").schema
-        stored = spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-        stored.limit(0).collect()
+        return spark.read.parquet(path)
     except AnalysisException:
-        stored = store_classified(model, path)
-    return FeedIngest(feeds, feed_runs, classified=stored)
+        return None
 
 
 def stored_responses_model(
@@ -109,13 +141,6 @@ def rerun_days(
     return _write_landed(rows, chosen, out_dir)
 
 
-def _committed(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{out_dir}/commits")
-    except AnalysisException:
-        return None
-
-
 def resumable_ingestion(
     feeds: DataFrame,
     feed_runs: DataFrame,
@@ -126,29 +151,36 @@ def resumable_ingestion(
 ) -> DataFrame:
     """Land the feed-days in `n_batches` batches, recording each batch's feed-days as committed.
 
-    Restarting on the same folder reuses the stored pages, skips committed feed-days, and rewrites
+    Restarting after a stop reuses the stored pages, skips committed feed-days, and rewrites
     whole partitions of the rest, so a partition half-written before a stop is replaced and the final
     landing equals one uninterrupted run. `stop_after` ends the run after that many batches (to
-    exercise a restart). Returns the landed rows as stored.
+    exercise a restart). Once all batches have landed, the next call is a new ingestion of what it is
+    given. Returns the landed rows as stored.
     """
     spark = feeds.sparkSession
-    model = stored_model(feeds, feed_runs, page_responses, out_dir)
+    model, attempt = _resumed_model(feeds, feed_runs, page_responses, out_dir)
     days = model.day_runs.where(F.col("winner_run_id").isNotNull()).select("source", "day")
     days = days.withColumn("_batch", F.pmod(F.hash("source", "day"), F.lit(n_batches)))
     done = 0
     for batch in range(n_batches):
         if stop_after is not None and done >= stop_after:
-            break
+            return _landed_rows(spark, out_dir, model)
         pending = days.where(F.col("_batch") == batch).drop("_batch")
-        committed = _committed(spark, out_dir)
+        committed = _read_or_none(spark, f"{out_dir}/commits")
         if committed is not None:
+            committed = committed.where(F.col("attempt") == attempt)
             pending = pending.join(committed.select("source", "day"), ["source", "day"], "left_anti")
         pending = pending.checkpoint()
         rows = model.landed.join(pending, ["source", "day"], "left_semi")
         written = _write_landed(rows, pending, out_dir)
         commits = written.groupBy("source", "day").agg(F.count(F.lit(1)).cast("long").alias("n_lines"))
-        commits.write.mode("append").parquet(f"{out_dir}/commits")
+        commits.withColumn("attempt", F.lit(attempt)).write.mode("append").parquet(f"{out_dir}/commits")
         done += 1
+    _record_attempt(spark, out_dir, attempt, closed=True)
+    return _landed_rows(spark, out_dir, model)
+
+
+def _landed_rows(spark: SparkSession, out_dir: str, model: FeedIngest) -> DataFrame:
     try:
         return spark.read.schema(LANDED_SCHEMA).parquet(f"{out_dir}/landed").select(*LANDED_COLUMNS)
     except AnalysisException:

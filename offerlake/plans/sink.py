@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from offerlake.functions.json import encode_json_line
 
 ORDER = ("source", "day", "page_no", "pos")
+# Keeps a landed file far below what a reader can take whole.
+LINES_PER_FILE = 100_000
 
 
 def encode_ndjson(records: DataFrame) -> DataFrame:
@@ -22,18 +24,26 @@ def encode_ndjson(records: DataFrame) -> DataFrame:
     return records.select("source", "day", "page_no", "pos", encode_json_line("payload").alias("line"))
 
 
-def write_daily_ndjson(records: DataFrame, root: str, files_per_write: int | None = None) -> None:
+def write_daily_ndjson(
+    records: DataFrame, root: str, cleared: DataFrame | None = None, files_per_write: int | None = None
+) -> None:
     """Write records (source, day, page_no, pos, payload) as daily NDJSON partitions under root.
 
-    Only the (source, day) partitions present in `records` are replaced.
+    Only the (source, day) partitions present in `records` are replaced. Those in `cleared` are
+    replaced by a blank line, which readers skip. Adaptive execution sizes the ordered partitions by
+    volume unless `files_per_write` fixes their number, and a file holds at most LINES_PER_FILE
+    lines.
     """
-    n = files_per_write or records.sparkSession.sparkContext.defaultParallelism
-    ordered = records.select(*ORDER, "payload").repartitionByRange(n, *ORDER).sortWithinPartitions(*ORDER)
+    cut = (files_per_write, *ORDER) if files_per_write else ORDER
+    ordered = records.select(*ORDER, "payload").repartitionByRange(*cut).sortWithinPartitions(*ORDER)
+    lines = encode_ndjson(ordered).select("source", "day", "line")
+    if cleared is not None:
+        lines = lines.union(cleared.select("source", "day", F.lit("")))
     (
-        encode_ndjson(ordered)
-        .select("source", "day", "line")
+        lines
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", LINES_PER_FILE)
         .partitionBy("source", "day")
         .text(root)
     )

@@ -55,16 +55,15 @@ def merge_into_landing(landed: DataFrame, landing_lines: DataFrame, zone_path: s
     line_no in (page_no, pos) order); every other partition stays as it was, bad lines included.
     """
     spark = landed.sparkSession
+    ready = f"{zone_path.rstrip('/')}_ready"
     try:
-        spark.read.schema(ZONE_SCHEMA).parquet(zone_path).limit(0).collect()
-        exists = True
-    except AnalysisException:
-        exists = False
-    if not exists:
+        spark.read.schema("at timestamp").parquet(ready).limit(0).collect()
+    except AnalysisException:  # never created, or stopped before all of it was copied
         old = distinct_lines(landing_lines).select(
             "source", "day", F.lit("kept").alias("origin"), "file_name", "line_no", "line"
         )
         _write_zone(old, zone_path)
+        spark.range(1).select(F.current_timestamp().alias("at")).write.mode("overwrite").parquet(ready)
     new = day_line_numbers(landed).select(
         "source",
         "day",

@@ -81,10 +81,14 @@ ERROR_SCHEMA = (
 )
 
 
-def current_state(spark: SparkSession, out_dir: str) -> DataFrame | None:
+def current_state(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame | None:
     """The latest snapshot of the per-day state: source, day, n_runs, winner_run_id, n_records,
-    last_batch."""
+    last_batch. `before` leaves out the snapshots of that batch and later ones: a batch that is
+    replayed starts from what it started from the first time."""
     state = _read(spark, f"{out_dir}/state")
+    if state is not None and before is not None:
+        state = state.where(F.col("batch") < before)
+        state = None if state.isEmpty() else state
     if state is None:
         return None
     latest = state.agg(F.max("batch").alias("batch"))
@@ -98,7 +102,7 @@ def _ingest_batch(
     store_path = f"{out_dir}/responses"
     batch_runs = batch.select("run_id").distinct()
     runs = valid_runs(feeds, feed_runs)
-    state = current_state(spark, out_dir)
+    state = current_state(spark, out_dir, before=batch_id)
     if state is None:
         affected = runs.select("source", "day").distinct()
     else:
@@ -125,7 +129,11 @@ def _ingest_batch(
     stored_landed = _read_or_empty(spark, f"{out_dir}/landed", LANDED_SCHEMA).join(
         winners, ["source", "day", "run_id"], "left_semi"
     )
-    write_daily_ndjson(stored_landed.select(*LANDED_COLUMNS), f"{out_dir}/landing")
+    withdrawn = None
+    if state is not None:  # days that had landed and no longer do
+        had = state.where(F.col("winner_run_id").isNotNull()).select("source", "day")
+        withdrawn = had.join(affected, ["source", "day"], "left_semi").join(winners, ["source", "day"], "left_anti")
+    write_daily_ndjson(stored_landed.select(*LANDED_COLUMNS), f"{out_dir}/landing", withdrawn)
 
     errors = error_report(model).withColumn("batch", F.lit(batch_id))
     errors.write.mode("overwrite").parquet(f"{out_dir}/errors/batch={batch_id}")

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from nulled_json import load_nulled
 from offerlake.functions.json import (
     count_empty_objects,
     encode_json_line,
@@ -27,17 +28,6 @@ EMPTY_OBJECT_CASES = [
 ]
 
 
-def _clean(value):
-    """Plain recursive statement of the rule, for comparison."""
-    if isinstance(value, dict):
-        if not value:
-            return None
-        return {k: _clean(v) for k, v in value.items()}
-    if isinstance(value, list):
-        return [_clean(v) for v in value]
-    return value
-
-
 def _count(value) -> int:
     if isinstance(value, dict):
         return 1 if not value else sum(_count(v) for v in value.values())
@@ -78,7 +68,7 @@ def test_null_empty_objects_matches_recursive_rule(spark, values):
     df = _one_column(spark, texts)
     rows = df.select(null_empty_objects("t"), count_empty_objects("t")).collect()
     for value, (cleaned, n_empty) in zip(values, rows):
-        assert json.loads(cleaned) == _clean(value)
+        assert json.loads(cleaned) == load_nulled(json.dumps(value))
         assert n_empty == _count(value)
 
 
@@ -95,6 +85,18 @@ def test_complete_json(spark):
         "": False,
         "nul": False,
         '{"a":[1,2}': False,
+        '{"a":1}{"b":2}': False,
+        "[1][2]": False,
+        '{"a":1},{"b":2}': False,
+        '{"a":1}] , [{"b":2}': False,
+        '{"a":1}, "w":{"b":2}': False,
+        "{'a':1}": False,
+        '{"a":"x\ty"}': False,
+        '{"a":"it\'s \\" {} \\u00e9"}': True,
+        '{"a":1,"a":2}': True,
+        "01": False,
+        "NaN": False,
+        '{"a":1} // x': False,
     }
     df = _one_column(spark, list(cases))
     got = dict(df.select("t", is_complete_json("t")).collect())
@@ -121,3 +123,30 @@ def test_encode_json_line_in_spark_plan(spark):
     df = spark.range(3).select(F.format_string('{"i":%d,"t":"é"}', "id").alias("t"))
     got = sorted(r[0] for r in df.select(encode_json_line("t")).collect())
     assert got == ['{"i":0,"t":"é"}', '{"i":1,"t":"é"}', '{"i":2,"t":"é"}']
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(st.text(alphabet="{}[]\",:'\\\t 01eu-.ntrfalse", max_size=12) | json_values.map(json.dumps), min_size=30, max_size=60))
+def test_complete_json_agrees_with_the_python_parser(spark, texts):
+    def parses(text: str) -> bool:
+        try:
+            json.loads(text, parse_constant=lambda name: int(name))
+        except ValueError:
+            return False
+        return True
+
+    texts = [t.strip(" \t") for t in texts]
+    rows = _one_column(spark, texts).select("t", is_complete_json("t")).collect()
+    assert [(t, ok) for t, ok in rows] == [(t, parses(t)) for t in texts]
+
+
+def test_encoding_keeps_numbers_and_half_characters(spark):
+    """Made-up payloads that a round trip through a JSON library would change or refuse."""
+    cases = {
+        '{"n": 1e400, "d": 0.1234567890123456789012345, "big": 12345678901234567890123}':
+            '{"n":1e400,"d":0.1234567890123456789012345,"big":12345678901234567890123}',
+        '{"s": "\\ud83d alone", "t": "a \\/ b", "u": "\\u0007\\n"}': '{"s":"\\ud83d alone","t":"a / b","u":"\\u0007\\n"}',
+        ' [ "x  y" , { } ] ': '["x  y",{}]',
+    }
+    rows = _one_column(spark, list(cases)).select(encode_json_line("t")).collect()
+    assert [r[0] for r in rows] == list(cases.values())

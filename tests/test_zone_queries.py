@@ -7,6 +7,7 @@ import json
 
 import pytest
 
+from nulled_json import load_nulled
 from offerlake import jobs
 
 from zone_reader import matches, typed, zone
@@ -128,14 +129,6 @@ def _count_empty(value):
     return 0
 
 
-def _clean(value):
-    if isinstance(value, dict):
-        return None if not value else {k: _clean(v) for k, v in value.items()}
-    if isinstance(value, list):
-        return [_clean(v) for v in value]
-    return value
-
-
 def test_empty_objects(spark, data_root):
     folder = f"{data_root}/sf0.01"
     lines = zone(folder)
@@ -150,7 +143,7 @@ def test_empty_objects(spark, data_root):
     assert got == census
     cleaned = {(r.file_name, r.line_no): r.cleaned for r in jobs.null_empty_objects(spark, folder).collect()}
     for z in lines:
-        assert json.loads(cleaned[(z["file_name"], z["line_no"])]) == _clean(z["value"])
+        assert json.loads(cleaned[(z["file_name"], z["line_no"])]) == load_nulled(json.dumps(z["value"]))
 
 
 def test_approximations_within_bounds(spark, data_root):
