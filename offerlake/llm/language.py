@@ -18,6 +18,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offerlake.llm.support import bounded_sample
+
 #: Families of common languages by ISO 639-1 code; any other language is a family of its own.
 FAMILIES = {
     "germanic": ("af", "da", "de", "en", "is", "nb", "nl", "nn", "no", "sv"),
@@ -127,11 +129,10 @@ def train(texts: list[str], langs: list[str]) -> LanguageModel:
 def train_on(docs: DataFrame, limit: int = TRAIN_DOCS) -> LanguageModel:
     """Fit on at most `limit` documents with a language and a text of at most TRAIN_CHARS
     characters, drawn by a hash of doc_id."""
-    rows = (
-        docs.where(f"lang is not null and text is not null and length(text) <= {TRAIN_CHARS}")
-        .select("doc_id", "text", "lang").orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
-        .select("text", "lang").collect()
-    )
+    named = docs.where(f"lang is not null and text is not null and length(text) <= {TRAIN_CHARS}")
+    named = named.select("doc_id", "text", "lang")
+    rows = bounded_sample(named, named.select("doc_id").distinct(), limit).collect()
+    rows.sort(key=lambda r: (r.doc_id, r.text))
     if not rows:
         return LanguageModel([UNDETERMINED], [[UNDETERMINED]], [], np.zeros((1, SLOTS), np.float32), np.zeros(1, np.float32))
     return train([r.text for r in rows], [r.lang for r in rows])

@@ -38,6 +38,13 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
 
 
+def bounded_sample(docs: DataFrame, among: DataFrame, limit: int) -> DataFrame:
+    """Rows of `docs` for at most `limit` rows of `among`, drawn by a hash of doc_id. Only ids are
+    ordered, and the ids that join the texts are as few as the limit says."""
+    ids = among.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+    return docs.join(F.broadcast(ids), "doc_id")
+
+
 def with_positions(df: DataFrame, group: list[str], by: Column, rows: int, name: str) -> DataFrame:
     """Number the rows of each group from 0 without gaps, in an order drawn from `by`.
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.llm.support import worker_state
+from offerlake.llm.support import bounded_sample, worker_state
 
 #: Words in a window, and how far the next window starts behind it.
 WINDOW, STRIDE = 48, 32
@@ -35,7 +35,9 @@ EPOCHS, BATCH = 16, 128
 #: Epochs before which the worst windows are searched anew, and folds for the starting vectors.
 SEARCHES, FOLDS = (0, 1, 3, 6, 10), 4
 #: Windows read at once, and words whose vectors a worker process keeps.
-WINDOWS_AT_ONCE, CACHE_WORDS = 1024, 500_000
+WINDOWS_AT_ONCE, CACHE_WORDS = 1024, 400_000
+#: Words whose character sequences are looked up at once.
+WORDS_AT_ONCE = 10_000
 
 
 def split_words(text: str | None) -> list[str]:
@@ -100,6 +102,10 @@ class Network:
         return [self.inputs, self.gate_bias, self.gates, self.candidate, self.attention, self.output, self.bias]
 
     def embed(self, words: list[str]) -> np.ndarray:
+        parts = [self._embed(words[i: i + WORDS_AT_ONCE]) for i in range(0, max(len(words), 1), WORDS_AT_ONCE)]
+        return np.concatenate(parts)
+
+    def _embed(self, words: list[str]) -> np.ndarray:
         slots, begin = char_slots(words)
         own = self.word_table[[self.words.get(w, 0) for w in words]]
         return np.hstack((own, np.clip(sum_vectors(self.char_table, slots, begin), -12, 12)))
@@ -203,7 +209,10 @@ def train(texts: list[str], labels: list[int], seed: int = 7) -> Network:
     all_words = sorted(seen)
     index = {w: i for i, w in enumerate(all_words)}
     known = {w: i + 1 for i, w in enumerate(names)}
-    slots, begin = char_slots(all_words)
+    own_slots = []
+    for i in range(0, len(all_words), WORDS_AT_ONCE):
+        slots, begin = char_slots(all_words[i: i + WORDS_AT_ONCE])
+        own_slots += np.split(slots.astype(np.int32), begin[1:-1])
     toxic, clean = int(y.sum()), int(len(y) - y.sum())
     small = lambda *shape: rng.normal(0, 0.3, shape).astype(np.float32)
     word_table, char_table = small(len(names) + 1, WORD_DIMS) * 0.1, small(CHAR_SLOTS, CHAR_DIMS) * 0.1
@@ -212,7 +221,7 @@ def train(texts: list[str], labels: list[int], seed: int = 7) -> Network:
     word_hits, char_hits = np.zeros((FOLDS, 2, len(names) + 1)), np.zeros((FOLDS, 2, CHAR_SLOTS))
     for k, one, label in zip(fold, sets, labels):
         word_hits[k, label, [known[w] for w in one if w in known]] += 1
-        own = [slots[begin[index[w]]: begin[index[w] + 1]] for w in one]
+        own = [own_slots[index[w]] for w in one]
         if own:
             char_hits[k, label, np.unique(np.concatenate(own))] += 1
     net = Network(
@@ -276,11 +285,10 @@ def train_on(docs: DataFrame, labels: DataFrame, limit: int = TRAIN_DOCS) -> Net
     """Fit on at most `limit` labelled documents, drawn by a hash of doc_id among those of at most
     TRAIN_CHARS characters. Rows with a null label or text are left out."""
     known = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    rows = (
-        docs.where(f"text is not null and length(text) <= {TRAIN_CHARS}").select("doc_id", "text")
-        .join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
-        .select("text", F.col("toxic").cast("int")).collect()
-    )
+    short = docs.where(f"text is not null and length(text) <= {TRAIN_CHARS}").select("doc_id", "text")
+    chosen = short.select("doc_id").distinct().join(known, "doc_id")
+    rows = bounded_sample(short, chosen, limit).select("doc_id", "text", F.col("toxic").cast("int")).collect()
+    rows.sort(key=lambda r: (r.doc_id, r.text))  # training doesn't depend on how the rows arrive
     return train([r.text for r in rows], [int(r.toxic > 0) for r in rows])
 
 
