@@ -233,7 +233,7 @@ def train(texts: list[str], labels: list[int], seed: int = 7) -> Network:
         net.output[:] = 0
         net.bias[0] = 4 if toxic else -4
         return net
-    vectors = []
+    vectors, rows, known_rows = [], [[]] * len(docs), 0
     for k in range(FOLDS + 1):  # the last has all folds and stays
         own = fold == k
         hits, misses = int(y[~own].sum()), int((1 - y[~own]).sum())
@@ -241,9 +241,13 @@ def train(texts: list[str], labels: list[int], seed: int = 7) -> Network:
         word_table[1:, 0] = _log_odds(*word_hits[rest].sum(axis=0)[::-1, 1:], hits, misses)
         char_table[:, 0] = _log_odds(*char_hits[rest].sum(axis=0)[::-1], hits, misses)
         if own.any():
-            vectors.append(net.embed(all_words))
-    vectors = np.concatenate(vectors)
-    rows = [[index[w] + k * len(all_words) for w in x] for k, x in zip(fold.tolist(), docs)]
+            used = sorted({w for d in np.flatnonzero(own) for w in docs[d]})
+            place = {w: i for i, w in enumerate(used, known_rows)}
+            for d in np.flatnonzero(own).tolist():
+                rows[d] = [place[w] for w in docs[d]]
+            vectors.append(net.embed(used))
+            known_rows += len(used)
+    vectors = np.concatenate([*vectors, np.zeros((1, WORD_DIMS + CHAR_DIMS), np.float32)])
     params, moments = net.trained(), [(np.zeros_like(p), np.zeros_like(p)) for p in net.trained()]
     weight = np.where(y > 0, min(clean / toxic, 2), 1).astype(np.float32)
     step, span = 0, np.arange(WINDOW)[:, None]
