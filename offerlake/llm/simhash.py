@@ -108,7 +108,7 @@ def _compare(radius: int):
             own = batch.column("own").to_pylist()
             for k in range(batch.num_rows):
                 a, b = a_flat[a_at[k]: a_at[k + 1]], b_flat[b_at[k]: b_at[k + 1]]
-                near = np.bitwise_count(a[:, None] ^ b[None, :]) <= radius
+                near = np.bitwise_count((a[:, None] ^ b[None, :]).view(np.uint64)) <= radius
                 if own[k]:
                     near = np.triu(near, 1)
                 i, j = np.nonzero(near)
