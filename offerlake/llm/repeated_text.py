@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.llm.support import stored
+from offerlake.llm.support import stored, stored_in_buckets
 
 #: Bytes of a passage and of an anchor, and anchors compared for each passage.
 LENGTH, ANCHOR = 100, 32
@@ -170,17 +170,13 @@ def _repeated_anchors(table: pa.Table) -> pa.Table:
 
 
 def _cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From documents and their repeated anchors: a row per document (anchor null) with its length
-    and hash, and its text if it has segments; and a row per segment with a digest of its text, which
+    """From documents and their repeated anchors: a row per segment with a digest of its text, which
     is null for segments equal to an earlier one of the same chunk."""
-    names = ["doc_id", "anchor", "digest", "start", "passages", "text", "n_bytes", "sha256"]
+    names = ["doc_id", "anchor", "digest", "start", "passages"]
     for batch in (b.slice(at, SLICE) for b in batches for at in range(0, b.num_rows, SLICE)):
         ids = batch.column("doc_id").to_numpy()
-        marks = [np.unique(np.frombuffer(b"".join(x or []), "<i4")) for x in batch.column("marks").to_pylist()]
+        marks = [np.unique(np.frombuffer(b"".join(x), "<i4")) for x in batch.column("marks").to_pylist()]
         out = []
-        for row in range(batch.num_rows):
-            data = batch.column("text")[row].as_py() or b""
-            out.append((int(ids[row]), None, None, None, None, data if len(marks[row]) else None, len(data), hashlib.sha256(data).hexdigest()))
         for group in _chunks(batch):
             for rows, text, begin, offset in _pieces(*group):
                 code, starts, chosen = anchors(text, begin)
@@ -205,9 +201,9 @@ def _cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                     if not new and seen[piece] == place:
                         continue  # the row itself is repeated
                     digest = xxhash.xxh3_64_intdigest(piece) - (1 << 63) if new else None
-                    out.append((*place[:1], int(anchor[i]), digest, place[1], int(count[i]), None, None, None))
+                    out.append((*place[:1], int(anchor[i]), digest, place[1], int(count[i])))
         columns = list(zip(*out)) or [[]] * len(names)
-        kinds = [pa.int64()] * 3 + [pa.int32(), pa.int32(), pa.binary(), pa.int64(), pa.string()]
+        kinds = [pa.int64()] * 3 + [pa.int32()] * 2
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
 
@@ -345,19 +341,19 @@ def _frequent_repeats(segments: DataFrame) -> DataFrame:
     return late.select("doc_id", F.col("start").cast("int"), F.lit(1).alias("passages"))
 
 
-def find_repeats(docs: DataFrame, many: int = MANY) -> tuple[DataFrame, DataFrame]:
-    """The documents as read (doc_id, n_bytes, sha256, text if it may hold repeats), and runs of
-    passages that also start earlier (doc_id, start, passages)."""
+def find_repeats(docs: DataFrame, many: int = MANY) -> DataFrame:
+    """Runs of passages that also start earlier (doc_id, start, passages). `docs` is read several
+    times and joined by doc_id, so it should be stored in buckets of doc_id: then no text is
+    shuffled but that of open segments. Rows without a doc_id are compared with nothing."""
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
+    texts = texts.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= LENGTH))
     total = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     buckets = max(1, -(-total // BUCKET_BYTES))
     spots = texts.mapInArrow(_find_anchors(buckets), "bucket int, doc_id binary, code binary, pos binary")
     repeated = spots.groupBy("bucket").applyInArrow(_repeated_anchors, "doc_id long, pos binary")
     marks = repeated.groupBy("doc_id").agg(F.collect_list("pos").alias("marks"))
-    schema = "doc_id long, anchor long, digest long, start int, passages int, text binary, n_bytes long, sha256 string"
-    cut = stored(texts.join(marks, "doc_id", "left").mapInArrow(_cut_segments, schema), "repeats-segments")
-    read = cut.where("anchor is null").select("doc_id", "n_bytes", "sha256", "text")
-    segments = cut.where("anchor is not null").select("doc_id", "anchor", "digest", "start", "passages")
+    schema = "doc_id long, anchor long, digest long, start int, passages int"
+    segments = stored(texts.join(marks, "doc_id").mapInArrow(_cut_segments, schema), "repeats-segments")
     known = segments.where("digest is null").select("doc_id", "start", "passages")
     segments = segments.where("digest is not null")
     # Equal segments: the earliest stays open, the others are repeats as a whole.
@@ -370,7 +366,7 @@ def find_repeats(docs: DataFrame, many: int = MANY) -> tuple[DataFrame, DataFram
     open_ = stored(first.select("anchor", "first.*").join(shared, "anchor"), "repeats-open")
     shares = max(1, -(-open_.count() * (LENGTH + ANCHOR) // INDEX_BYTES))
     wanted = open_.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "n", "start", "passages")).alias("cuts"))
-    met = read.where("text is not null").select("doc_id", "text").join(wanted, "doc_id").select("doc_id", "text", F.inline("cuts"))
+    met = texts.join(wanted, "doc_id").select("doc_id", "text", F.inline("cuts"))
     met = met.withColumn("text", F.substring("text", F.col("start") + 1, F.col("passages") + LENGTH - 1))
     marked = (
         met.where(F.col("n") <= many).withColumn("share", F.pmod(F.xxhash64("anchor"), F.lit(shares)))
@@ -379,7 +375,7 @@ def find_repeats(docs: DataFrame, many: int = MANY) -> tuple[DataFrame, DataFram
     runs = known.union(equal).union(marked)
     if open_.where(F.col("n") > many).limit(1).count():
         runs = runs.union(_frequent_repeats(met.where(F.col("n") > many)))
-    return read, runs
+    return runs
 
 
 def _covered(runs: list[dict] | None) -> list[tuple[int, int]]:
@@ -403,30 +399,30 @@ def repeat_digests(docs: DataFrame) -> DataFrame:
     of removed bytes) and kept_sha256 (hash of the other bytes). A null text is empty. Rows that
     repeat a document are no earlier copies of it and get the same result. Other columns are not
     read. An empty table gives an empty result."""
-    read, runs = find_repeats(docs)
+    held = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
+    held = stored_in_buckets(held, "doc_id", "repeats-texts")
+    by_doc = find_repeats(held).groupBy("doc_id").agg(F.collect_list(F.struct("start", "passages")).alias("runs"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
-        for batch in batches:
+        kinds = [pa.int64()] * 4 + [pa.string()]
+        for batch in (b.slice(at, SLICE) for b in batches for at in range(0, b.num_rows, SLICE)):
             out = []
             for row in batch.to_pylist():
-                spans = _covered(row["runs"])
-                kept = hashlib.sha256(_rest(row["text"], spans)).hexdigest() if spans else row["sha256"]
-                out.append((row["doc_id"], row["n_bytes"], sum(b - a for a, b in spans), len(spans), kept))
-            kinds = [pa.int64()] * 4 + [pa.string()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*out)) or [[]] * 5, kinds)], names)
+                data, spans = row["text"] or b"", _covered(row["runs"])
+                kept = hashlib.sha256(_rest(data, spans)).hexdigest()
+                out.append((row["doc_id"], len(data), sum(b - a for a, b in spans), len(spans), kept))
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names)
 
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
-    clean = read.where("text is null").select("doc_id", "n_bytes", F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_spans"), F.col("sha256").alias("kept_sha256"))
-    by_doc = runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "passages")).alias("runs"))
-    return clean.union(read.where("text is not null").join(by_doc, "doc_id", "left").mapInArrow(run, schema))
+    return held.join(by_doc, "doc_id", "left").mapInArrow(run, schema)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """The documents without the passages that also start earlier. Characters that lose some of
     their bytes go whole; n_chars, where there is such a column, follows the new text."""
-    _, runs = find_repeats(docs)
-    by_doc = runs.groupBy(F.col("doc_id").alias("_of")).agg(F.collect_list(F.struct("start", "passages")).alias("_runs"))
+    docs = stored_in_buckets(docs, "doc_id", "repeats-documents")
+    by_doc = find_repeats(docs).groupBy(F.col("doc_id").alias("_of")).agg(F.collect_list(F.struct("start", "passages")).alias("_runs"))
 
     @F.pandas_udf("string")
     def rest(text: pd.Series, found: pd.Series) -> pd.Series:

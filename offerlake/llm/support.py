@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sys
 import types
+import uuid
 from collections.abc import Callable
 from typing import Any
 
@@ -14,6 +15,8 @@ from offerlake.storage import new_job_dir
 
 #: Rows that one window of `with_positions` numbers at most, on average.
 POSITION_BLOCK_ROWS = 50_000
+#: Buckets that Spark allows in a table by default.
+MOST_BUCKETS = 100_000
 
 
 def stored(df: DataFrame, job: str) -> DataFrame:
@@ -21,10 +24,23 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     executor never repeats the work before it."""
     spark = df.sparkSession
     path = new_job_dir(spark, job)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def stored_in_buckets(df: DataFrame, key: str, job: str) -> DataFrame:
+    """The same, but cut into buckets of `key`: joins and groups on that column read the table where
+    it lies instead of shuffling it."""
+    spark = df.sparkSession
+    path, name = new_job_dir(spark, job), f"offerlake_{uuid.uuid4().hex}"
+    buckets = min(int(spark.conf.get("spark.sql.shuffle.partitions")), MOST_BUCKETS)
+    writer = df.repartition(buckets, key).write.option("compression", "zstd").option("path", path)
+    writer.bucketBy(buckets, key).saveAsTable(name)
+    table = spark.table(name)
+    spark.sql(f"drop table {name}")  # only the catalog entry: the files lie outside the warehouse
+    return table
+
+
 def worker_state(key: str, build: Callable[[], Any]) -> Any:
     """State kept for the life of a Python worker process, such as a loaded tokenizer. Functions
     travel to executors by value, so their module's globals don't outlive a task."""
