@@ -24,6 +24,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,8 @@ from offerlake.llm.support import stored, stored_in_buckets
 #: Bytes of a passage and of an anchor, and anchors compared for each passage.
 LENGTH, ANCHOR = 100, 32
 CHOICES = LENGTH - ANCHOR + 1
+#: Bytes that every passage has on one side of its anchor at least.
+BESIDE = (LENGTH - ANCHOR) // 2
 #: Bytes of text hashed at once (positions take 21 bits), and documents in that text at most.
 CHUNK, CHUNK_DOCS = 1 << 20, 4096
 #: Documents cut into segments at once.
@@ -135,7 +138,7 @@ def _find_anchors(buckets: int):
     return run
 
 
-def _by_doc(doc: np.ndarray, pos: np.ndarray, buckets: int = 1) -> pa.RecordBatch:
+def _by_doc(doc: np.ndarray, pos: np.ndarray, buckets: int) -> pa.RecordBatch:
     """Anchors known to repeat, one row per document, without codes; spread over the buckets."""
     order = np.lexsort((pos, doc))
     doc, pos = doc[order], pos[order].astype("<i4")
@@ -151,31 +154,30 @@ def _by_doc(doc: np.ndarray, pos: np.ndarray, buckets: int = 1) -> pa.RecordBatc
 
 
 def _repeated_anchors(table: pa.Table) -> pa.Table:
-    """Of one bucket, per document the anchors whose code occurs at least twice."""
-    asked = np.array([len(x) > 0 for x in table.column("code").to_pylist()], bool)
-    known, table = table.filter(pa.array(~asked)), table.filter(pa.array(asked))
-    doc, code, pos = (
-        np.frombuffer(b"".join(table.column(c).to_pylist()), kind)
-        for c, kind in (("doc_id", "<i8"), ("code", "<u4"), ("pos", "<i4"))
-    )
+    """Of one bucket, the places of the anchors whose code occurs at least twice."""
+    known = table.filter(pc.equal(pc.binary_length(table.column("code")), 0))
+    table = table.filter(pc.greater(pc.binary_length(table.column("code")), 0))
+    doc, code, pos = _joined_columns(table)
     order = np.argsort(code, kind="stable")
     same = code[order][1:] == code[order][:-1]
     hit = order[np.append(same, False) | np.append(False, same)] if len(order) else order
-    parts = [known.select(["doc_id", "pos"])]
-    if len(hit):
-        parts.append(pa.Table.from_batches([_by_doc(doc[hit], pos[hit])]).select(["doc_id", "pos"]))
-    both = pa.concat_tables(parts)
-    ids = np.frombuffer(b"".join(both.column("doc_id").to_pylist()), "<i8")
-    return pa.table([pa.array(ids), both.column("pos")], ["doc_id", "pos"])
+    owner, _, place = _joined_columns(known)
+    owner = np.repeat(owner, pc.binary_length(known.column("pos")).to_numpy() // 4)
+    return pa.table([np.concatenate((doc[hit], owner)), np.concatenate((pos[hit], place))], ["doc_id", "pos"])
+
+
+def _joined_columns(table: pa.Table) -> list[np.ndarray]:
+    kinds = (("doc_id", "<i8"), ("code", "<u4"), ("pos", "<i4"))
+    return [np.frombuffer(b"".join(table.column(c).to_pylist()), kind) for c, kind in kinds]
 
 
 def _cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From documents and their repeated anchors: a row per segment with a digest of its text, which
-    is null for segments equal to an earlier one of the same chunk."""
-    names = ["doc_id", "anchor", "digest", "start", "passages"]
+    is null for segments equal to an earlier one of the same chunk, and the anchor's place in it."""
+    names = ["doc_id", "anchor", "digest", "start", "passages", "inside"]
     for batch in (b.slice(at, SLICE) for b in batches for at in range(0, b.num_rows, SLICE)):
         ids = batch.column("doc_id").to_numpy()
-        marks = [np.unique(np.frombuffer(b"".join(x), "<i4")) for x in batch.column("marks").to_pylist()]
+        marks = [np.unique(x.values.to_numpy()) for x in batch.column("marks")]
         out = []
         for group in _chunks(batch):
             for rows, text, begin, offset in _pieces(*group):
@@ -191,6 +193,7 @@ def _cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 use = lit[chosen[first]]
                 first, count = first[use], count[use]
                 where, anchor = starts[first], code[chosen[first]].view(np.int64)
+                inside = chosen[first] - where
                 owner = np.searchsorted(begin, where, "right") - 1
                 doc, start = ids[rows[owner]], where - begin[owner] + offset
                 data, seen = text.tobytes(), {}
@@ -201,9 +204,9 @@ def _cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                     if not new and seen[piece] == place:
                         continue  # the row itself is repeated
                     digest = xxhash.xxh3_64_intdigest(piece) - (1 << 63) if new else None
-                    out.append((*place[:1], int(anchor[i]), digest, place[1], int(count[i])))
+                    out.append((*place[:1], int(anchor[i]), digest, place[1], int(count[i]), int(inside[i])))
         columns = list(zip(*out)) or [[]] * len(names)
-        kinds = [pa.int64()] * 3 + [pa.int32()] * 2
+        kinds = [pa.int64()] * 3 + [pa.int32()] * 3
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
 
@@ -294,6 +297,21 @@ def repeats_among(texts: list[bytes], doc: np.ndarray, start: np.ndarray) -> tup
     return text[order][late], offset[order][late]
 
 
+def _with_company(rows: list[int], texts: list[bytes], anchor: np.ndarray, inside: np.ndarray) -> np.ndarray:
+    """Those of the segments that can share a passage with another. A passage holds its anchor and at
+    least BESIDE more bytes on one side of it, so another segment must continue alike on that side."""
+    sides: dict[tuple, int] = {}
+    keys = []
+    for i in rows:
+        text, at = texts[i], int(inside[i])
+        before, after = text[max(0, at - BESIDE): at], text[at + ANCHOR: at + ANCHOR + BESIDE]
+        own = [(anchor[i], k, x) for k, x in enumerate((before, after)) if len(x) == BESIDE]
+        for key in own:
+            sides[key] = sides.get(key, 0) + 1
+        keys.append(own)
+    return np.array([i for i, own in zip(rows, keys) if any(sides[key] > 1 for key in own)], np.int64)
+
+
 def _mark_repeats(table: pa.Table) -> pa.Table:
     """Of one bucket's segments, the runs of passages that also start earlier."""
     doc, start, count = (table.column(c).to_numpy().astype(np.int64) for c in ("doc_id", "start", "passages"))
@@ -310,9 +328,10 @@ def _mark_repeats(table: pa.Table) -> pa.Table:
         else:
             seen[texts[i]] = i
             kinds[anchor[i]] = kinds.get(anchor[i], 0) + 1
-    rest = np.array([i for i in seen.values() if kinds[anchor[i]] > 1], np.int64)
-    at, room = 0, np.cumsum([len(texts[i]) for i in rest[np.argsort(anchor[rest], kind="stable")]]) if len(rest) else []
+    rest = [i for i in seen.values() if kinds[anchor[i]] > 1]
+    rest = _with_company(rest, texts, anchor, table.column("inside").to_numpy())
     rest = rest[np.argsort(anchor[rest], kind="stable")]
+    at, room = 0, np.cumsum([len(texts[i]) for i in rest])
     while at < len(rest):  # anchors are indexed together up to a size
         end = int(np.searchsorted(room, (room[at - 1] if at else 0) + INDEX_BYTES, "right"))
         end = max(end, at + 1)
@@ -350,14 +369,14 @@ def find_repeats(docs: DataFrame, many: int = MANY) -> DataFrame:
     total = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     buckets = max(1, -(-total // BUCKET_BYTES))
     spots = texts.mapInArrow(_find_anchors(buckets), "bucket int, doc_id binary, code binary, pos binary")
-    repeated = spots.groupBy("bucket").applyInArrow(_repeated_anchors, "doc_id long, pos binary")
+    repeated = spots.groupBy("bucket").applyInArrow(_repeated_anchors, "doc_id long, pos int")
     marks = repeated.groupBy("doc_id").agg(F.collect_list("pos").alias("marks"))
-    schema = "doc_id long, anchor long, digest long, start int, passages int"
+    schema = "doc_id long, anchor long, digest long, start int, passages int, inside int"
     segments = stored(texts.join(marks, "doc_id").mapInArrow(_cut_segments, schema), "repeats-segments")
     known = segments.where("digest is null").select("doc_id", "start", "passages")
     segments = segments.where("digest is not null")
     # Equal segments: the earliest stays open, the others are repeats as a whole.
-    place = F.struct("doc_id", "start", "passages")
+    place = F.struct("doc_id", "start", "passages", "inside")
     first = stored(segments.groupBy("anchor", "digest").agg(F.min(place).alias("first"), F.count("*").alias("n")), "repeats-first")
     several = first.where("n > 1").select("anchor", "digest", "first")
     equal = segments.join(several, ["anchor", "digest"]).where(place > F.col("first")).select("doc_id", "start", "passages")
@@ -365,7 +384,7 @@ def find_repeats(docs: DataFrame, many: int = MANY) -> DataFrame:
     shared = first.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
     open_ = stored(first.select("anchor", "first.*").join(shared, "anchor"), "repeats-open")
     shares = max(1, -(-open_.count() * (LENGTH + ANCHOR) // INDEX_BYTES))
-    wanted = open_.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "n", "start", "passages")).alias("cuts"))
+    wanted = open_.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "n", "start", "passages", "inside")).alias("cuts"))
     met = texts.join(wanted, "doc_id").select("doc_id", "text", F.inline("cuts"))
     met = met.withColumn("text", F.substring("text", F.col("start") + 1, F.col("passages") + LENGTH - 1))
     marked = (
