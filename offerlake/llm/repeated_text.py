@@ -42,7 +42,9 @@ CHUNK, CHUNK_DOCS = 1 << 20, 4096
 SLICE = 512
 POSITION_BITS = np.uint64(21)
 #: Text bytes behind one bucket of anchors, and segment bytes in one index.
-BUCKET_BYTES, INDEX_BYTES = 16_000_000, 3_000_000
+BUCKET_BYTES, INDEX_BYTES = 16_000_000, 2_000_000
+#: Text positions, marks included, that are sorted in one pass: three such numbers take 63 bits.
+ORDER_ROWS = 1 << 21
 #: Occurrences of an anchor in a chunk that are reported one by one, and segments of an anchor that
 #: one task takes.
 FEW, MANY = 4, 20_000
@@ -234,17 +236,20 @@ class RunLengthIndex:
         body[ends - 1] = False
         symbols[body] = np.frombuffer(b"".join(texts), np.uint8).astype(np.int64) + 1
         left = np.repeat(ends, size + 1) - np.arange(len(symbols)) - 1  # symbols before the mark
-        key = np.zeros(len(symbols), np.int64)
-        for i in range(7):
-            ahead = np.append(symbols[i:], np.zeros(i, np.int64))
-            key = (key << 9) | np.where(left > i, ahead, 0)
-        rank, span, equal = _ranks(key), 7, None
+        rank = np.zeros(len(symbols), np.int64)
+        for i in range(4):  # four symbols fit one rank of _order
+            rank = (rank << 9) | np.where(left > i, np.append(symbols[i:], np.zeros(i, np.int64)), 0)
+        rank, span = _ranks(rank, np.zeros_like(rank)), 4
+        same = rank, rank  # two ranks that are equal for suffixes with equal first LENGTH bytes
         while span < size.max() + 1:
             if span < LENGTH <= 2 * span:
-                equal = _joined(rank, left, LENGTH - span)
-            rank, span = _joined(rank, left, span), span * 2
-        order = np.argsort(rank, kind="stable")  # equal texts follow the order of their marks
-        equal = (equal if equal is not None else rank)[order]
+                same = rank, _ahead(rank, left, LENGTH - span)
+            rank, span = _ranks(rank, _ahead(rank, left, span)), span * 2
+        order = _order(rank, np.zeros_like(rank))  # equal texts follow the order of their marks
+        new = np.zeros(len(order), bool)
+        new[0] = True
+        for part in same:
+            new[1:] |= np.diff(part[order]) != 0
         before = np.append(symbols[-1:], symbols[:-1])[order]
         # The symbol before a text's first one is the mark of that text's own end.
         before[np.isin(order, ends - size - 1)] = 0
@@ -253,38 +258,51 @@ class RunLengthIndex:
         by_symbol = np.lexsort((first, symbol))
         grown = np.empty(len(first), np.int64)
         grown[by_symbol] = np.cumsum(length[by_symbol]) - length[by_symbol]
-        heads = np.flatnonzero(np.append(True, equal[1:] != equal[:-1]))
-        return RunLengthIndex(first, grown, order[first + length - 1], heads, len(order))
+        return RunLengthIndex(first, grown, order[first + length - 1], np.flatnonzero(new), len(order))
 
     def stream(self, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Matching statistics of the indexed texts: read backwards side by side, one symbol a step.
         Returns text, start and class of every passage; passages match over LENGTH bytes if and only
         if their classes are equal."""
+        run_of, class_of = (
+            np.repeat(np.arange(len(x), dtype=np.int32), np.diff(np.append(x, self.rows))) for x in (self.first, self.heads)
+        )
         order = np.argsort(-sizes, kind="stable")
         row, left = order.astype(np.int64), sizes[order]
         found = []
         for step in range(1, int(sizes.max(initial=0)) + 1):
             row = row[: int(np.searchsorted(-left, -step, "right"))]
-            run = np.searchsorted(self.first, row, "right") - 1
+            run = run_of[row]
             row = self.grown[run] + row - self.first[run]
             if step >= LENGTH:
                 text = order[: len(row)]
-                found.append((text, sizes[text] - step, np.searchsorted(self.heads, row, "right") - 1))
+                found.append((text, sizes[text] - step, class_of[row]))
         return tuple(np.concatenate(c) for c in zip(*found)) if found else (np.empty(0, np.int64),) * 3
 
 
-def _ranks(key: np.ndarray) -> np.ndarray:
-    order = np.argsort(key)
-    sorted_key = key[order]
-    out = np.empty(len(key), np.int64)
-    out[order] = np.cumsum(np.append(0, sorted_key[1:] != sorted_key[:-1]))
+def _order(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Positions in the order of two ranks; ties keep their order. Up to ORDER_ROWS positions both
+    ranks and the position are sorted as one number. `first` may take twice the bits if `second` is 0."""
+    n = len(first)
+    if n >= ORDER_ROWS:
+        return np.argsort(first * (n + 2) + second, kind="stable")
+    bits = ORDER_ROWS.bit_length() - 1
+    shift = bits if second.any() else 0
+    return np.sort((((first << shift) | second) << bits) | np.arange(n)) & (ORDER_ROWS - 1)
+
+
+def _ranks(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    order = _order(first, second)
+    a, b = first[order], second[order]
+    out = np.empty(len(first), np.int64)
+    out[order] = np.cumsum(np.append(0, (a[1:] != a[:-1]) | (b[1:] != b[:-1])))
     return out
 
 
-def _joined(rank: np.ndarray, left: np.ndarray, step: int) -> np.ndarray:
-    """Ranks by the first symbols and those `step` further on; behind a text's end comes nothing."""
+def _ahead(rank: np.ndarray, left: np.ndarray, step: int) -> np.ndarray:
+    """The rank `step` symbols further on, from 1; behind a text's end comes nothing (0)."""
     ahead = np.append(rank[step:], np.zeros(min(step, len(rank)), np.int64))[: len(rank)]
-    return _ranks(rank * (len(rank) + 1) + np.where(left >= step, ahead + 1, 0))
+    return np.where(left >= step, ahead + 1, 0)
 
 
 def repeats_among(texts: list[bytes], doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
