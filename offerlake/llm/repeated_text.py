@@ -433,7 +433,8 @@ def _rest(data: bytes, spans: list[tuple[int, int]]) -> bytes:
 
 def repeat_digests(docs: DataFrame) -> DataFrame:
     """Per document: n_bytes, n_removed (bytes in passages that also start earlier), n_spans (runs
-    of removed bytes) and kept_sha256 (hash of the other bytes). A null text is empty. Rows that
+    of removed bytes) and kept_sha256 (hash of the other bytes). A null text is empty. Rows without a
+    doc_id come out whole. Rows that
     repeat a document are no earlier copies of it and get the same result. Other columns are not
     read. An empty table gives an empty result."""
     held = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))

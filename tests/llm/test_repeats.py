@@ -57,3 +57,9 @@ def test_long_documents_are_read_in_pieces(spark, monkeypatch):
 
 def test_empty_table(no_docs):
     assert found(no_docs) == {}
+
+
+def test_rows_without_an_id_come_out_whole(spark):
+    text = "".join(random.Random(3).choices("abcdefgh ", k=400))
+    rows = found(spark.createDataFrame([(None, text), (4, text), (9, text)], "doc_id long, text string"))
+    assert {k: v[1] for k, v in rows.items()} == {None: 0, 4: 0, 9: 400}
