@@ -15,7 +15,7 @@ from offerlake.operators import landing as landing_ops
 from offerlake.operators import offers as offer_ops
 from offerlake.operators.runs import previous_day_window as previous_day_window_op
 from offerlake.operators.runs import validate_runs as validate_runs_op
-from offerlake.plans import reports
+from offerlake.plans import catalogue, reports
 from offerlake.plans.ingest import FeedIngest
 from offerlake.plans.ingest_job import (
     LANDED_SCHEMA,
@@ -77,8 +77,16 @@ def _objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing_ops.objects_only(landing_ops.with_api(zone, t.feeds))
 
 
+def _listed_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The objects with copies of lines still in: whoever reads them removes the copies from the
+    few columns it needs, so that no line text is shuffled."""
+    t = FeedTables(spark, tables_dir)
+    zone = landing_ops.valid_lines(t.landing_lines)
+    return landing_ops.objects_only(landing_ops.with_api(zone, t.feeds))
+
+
 def _typed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return offer_ops.typed_offer_fields(_objects(spark, tables_dir))
+    return offer_ops.typed_offer_fields(_listed_objects(spark, tables_dir)).distinct()
 
 
 # --- runs, responses and paging -------------------------------------------------------------
@@ -408,17 +416,17 @@ def filter_keyword(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def filter_created_between(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored range-feed offers created in the window, both ends inclusive to the second."""
-    return offer_ops.filter_created_between(_objects(spark, tables_dir), WINDOW_MIN_ISO, WINDOW_MAX_ISO)
+    return offer_ops.filter_created_between(_listed_objects(spark, tables_dir), WINDOW_MIN_ISO, WINDOW_MAX_ISO).distinct()
 
 
 def filter_published_between(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored page-feed offers whose integer publication epoch lies in the window."""
-    return offer_ops.filter_published_between(_objects(spark, tables_dir), WINDOW_MIN_TS, WINDOW_MAX_TS)
+    return offer_ops.filter_published_between(_listed_objects(spark, tables_dir), WINDOW_MIN_TS, WINDOW_MAX_TS).distinct()
 
 
 def filter_office_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored page-feed offers with at least one office in the country."""
-    return offer_ops.filter_office_country(_objects(spark, tables_dir), SEARCH_COUNTRY)
+    return offer_ops.filter_office_country(_listed_objects(spark, tables_dir), SEARCH_COUNTRY).distinct()
 
 
 def keyword_country_window_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -568,3 +576,39 @@ def stream_windowed_fetch_counts(spark: SparkSession, tables_dir: str) -> DataFr
 
     out = new_job_dir(spark, "stream_windowed_fetch_counts")
     return run_fetch_counts_stream(spark, _arrivals(tables_dir, "page_responses"), out)
+
+
+# --- the offer catalogue ---------------------------------------------------------------------
+
+
+def build_offer_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The offers of both APIs in one warehouse table, with tables for companies and cities."""
+    offers = catalogue.offer_catalogue(_listed_objects(spark, tables_dir))
+    return catalogue.write_catalogue(offers, new_job_dir(spark, "offer_catalogue"))
+
+
+def jobs_on_both_apis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Jobs advertised through both APIs, and which of them had each job first."""
+    return catalogue.jobs_on_both_apis(catalogue.offer_catalogue(_listed_objects(spark, tables_dir)))
+
+
+def weekly_market_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly offers per API in total and by company, city and contract type, for dashboards."""
+    return catalogue.weekly_market_report(_listed_objects(spark, tables_dir))
+
+
+def offer_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each offer with its validity and changed fields, written as a table."""
+    history = catalogue.offer_version_history(_listed_objects(spark, tables_dir))
+    out = f"{new_job_dir(spark, 'offer_version_history')}/versions"
+    history.write.parquet(out)
+    return spark.read.schema(history.schema).parquet(out)
+
+
+def search_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most relevant stored offers for each saved search."""
+    documents = catalogue.search_documents(_listed_objects(spark, tables_dir))
+    out = f"{new_job_dir(spark, 'search_offers')}/documents"
+    documents.write.parquet(out)
+    stored = spark.read.schema(documents.schema).parquet(out)
+    return catalogue.search_offers(stored, FeedTables(spark, tables_dir).feeds)

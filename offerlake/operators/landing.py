@@ -30,8 +30,7 @@ def line_sizes(landing_lines: DataFrame) -> DataFrame:
     return landing_lines.select("source", "day", *LINE_KEY, F.octet_length("line").alias("size")).distinct()
 
 
-def _checked(landing_lines: DataFrame) -> DataFrame:
-    lines = distinct_lines(landing_lines)
+def _checked(lines: DataFrame) -> DataFrame:
     trimmed = lines.withColumn("_text", strip_json_text("line"))
     return trimmed.withColumn("_valid", is_complete_json("_text"))
 
@@ -39,7 +38,13 @@ def _checked(landing_lines: DataFrame) -> DataFrame:
 def read_landing_zone(landing_lines: DataFrame) -> DataFrame:
     """Valid lines with their partition columns: payload is the trimmed JSON text, is_null marks
     the literal null. Blank and broken lines are left out (see invalid_json_lines)."""
-    good = _checked(landing_lines).where("_valid")
+    return valid_lines(distinct_lines(landing_lines))
+
+
+def valid_lines(lines: DataFrame) -> DataFrame:
+    """The same for lines as they are listed: a line of a file listed twice comes out twice. For
+    jobs that remove copies later, from fewer columns."""
+    good = _checked(lines).where("_valid")
     return good.select(
         "source",
         "day",
@@ -53,7 +58,7 @@ def read_landing_zone(landing_lines: DataFrame) -> DataFrame:
 
 def invalid_json_lines(landing_lines: DataFrame) -> DataFrame:
     """Lines that are blank or not one complete JSON value, with the reason and the line's start."""
-    bad = _checked(landing_lines).where(~F.col("_valid"))
+    bad = _checked(distinct_lines(landing_lines)).where(~F.col("_valid"))
     reason = F.when(F.col("_text") == "", F.lit("blank")).otherwise(F.lit("not_json"))
     return bad.select(
         "file_name", "line_no", "source", "day", reason.alias("reason"),

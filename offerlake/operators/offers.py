@@ -28,6 +28,13 @@ TYPED_COLUMNS = (
 LAST_EPOCH_SECOND = 253_402_300_799
 
 
+def _parsed(df: DataFrame) -> Column:
+    """The payload as a variant. A name that an object repeats keeps its last value, as JSON parsers
+    do; the session must allow that, or the whole line would be lost."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
+    return F.try_parse_json("payload")
+
+
 def _string_at(v: Column, path: str) -> Column:
     field = F.try_variant_get(v, path, "variant")
     return F.when(F.schema_of_variant(field) == "STRING", F.try_variant_get(field, "$", "string"))
@@ -65,8 +72,7 @@ def typed_offer_fields(objects: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
     order (empty when there are none), null for range lines. Columns named in `keep` (such as
     payload or written_at) are carried along.
     """
-    v = F.try_parse_json("payload")
-    parsed = objects.withColumn("_v", v)
+    parsed = objects.withColumn("_v", _parsed(objects))
     is_range = F.col("api") == "range"
     pv = F.col("_v")
     offer_ts = F.when(is_range, parse_iso_instant(_string_at(pv, "$.created_at"))).otherwise(
@@ -86,6 +92,29 @@ def typed_offer_fields(objects: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
     )
 
 
+def offer_details(objects: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Lines of offers with an id: the typed fields, written_at, company, contract_type,
+    description and cities. A value that is no string is null; cities holds only strings."""
+    typed = typed_offer_fields(objects, keep=("written_at", "_v", *[x for x in keep if x != "_v"]))
+    v, is_range = F.col("_v"), F.col("api") == "range"
+
+    def either(range_path: str, page_path: str) -> Column:
+        return F.when(is_range, _string_at(v, range_path)).otherwise(_string_at(v, page_path))
+
+    offices = F.try_variant_get(v, "$.offices", "array<variant>")
+    cities = F.when(is_range, F.array(_string_at(v, "$.location.label"))).otherwise(
+        F.transform(offices, lambda office: _string_at(office, "$.city"))
+    )
+    rows = typed.where(F.col("offer_id").isNotNull()).select(
+        "*",
+        either("$.company.name", "$.organization.name").alias("company"),
+        _string_at(v, "$.contract_type").alias("contract_type"),
+        either("$.description", "$.summary").alias("description"),
+        F.coalesce(F.array_compact(cities), F.array().cast("array<string>")).alias("cities"),
+    )
+    return rows if "_v" in keep else rows.drop("_v")
+
+
 def filter_keyword(typed: DataFrame, keyword: str = "data") -> DataFrame:
     """Offers whose title holds the keyword as a whole word, case-insensitively."""
     return typed.where(matches_keyword("title", keyword)).select(
@@ -95,7 +124,7 @@ def filter_keyword(typed: DataFrame, keyword: str = "data") -> DataFrame:
 
 def filter_created_between(objects: DataFrame, min_iso: str, max_iso: str) -> DataFrame:
     """Range offers created in [min_iso, max_iso + 1 second): both ends inclusive to the second."""
-    v = F.try_parse_json("payload")
+    v = _parsed(objects)
     created = parse_iso_instant(_string_at(v, "$.created_at"))
     lo = parse_iso_instant(F.lit(min_iso))
     hi = parse_iso_instant(F.lit(max_iso)) + F.expr("INTERVAL 1 SECOND")
@@ -107,7 +136,7 @@ def filter_created_between(objects: DataFrame, min_iso: str, max_iso: str) -> Da
 
 def filter_published_between(objects: DataFrame, min_ts: int, max_ts: int) -> DataFrame:
     """Page offers whose integer publication epoch lies in [min_ts, max_ts]."""
-    v = F.try_parse_json("payload")
+    v = _parsed(objects)
     pg = objects.where(F.col("api") == "page").withColumn(
         "published_at_timestamp", _integer_at(v, "$.published_at_timestamp")
     )
@@ -118,7 +147,7 @@ def filter_published_between(objects: DataFrame, min_ts: int, max_ts: int) -> Da
 
 def filter_office_country(objects: DataFrame, country: str = "FR") -> DataFrame:
     """Page offers with at least one office whose country_code is exactly the given string."""
-    v = F.try_parse_json("payload")
+    v = _parsed(objects)
     pg = objects.where(F.col("api") == "page").select(
         "file_name", "line_no", "source", "day",
         F.try_variant_get(v, "$.offices", "array<variant>").alias("_offices"),
@@ -242,6 +271,6 @@ def approx_frequent_titles(typed: DataFrame, min_share: float = 0.01) -> DataFra
 
 def offer_ids_from_payload(df: DataFrame) -> DataFrame:
     """Adds offer_id (id of a range record, objectID of a page hit, when a string) from payload."""
-    v = F.try_parse_json("payload")
+    v = _parsed(df)
     oid = F.when(F.col("api") == "range", _string_at(v, "$.id")).otherwise(_string_at(v, "$.objectID"))
     return df.withColumn("offer_id", oid)
