@@ -159,3 +159,14 @@ def test_search_offers(spark, case, current):
     got = {(r.search, r.rank): tuple(r)[2:] for r in jobs.search_offers(spark, case[0]).collect()}
     assert {k: x[:3] for k, x in got.items()} == {k: x[:3] for k, x in want.items()}
     assert all(abs(got[k][3] - want[k][3]) < 2e-6 for k in want)
+
+
+def test_repeated_names_keep_their_last_value_in_any_session(spark):
+    from offerlake.operators.offers import offer_details
+
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", False)
+    line = '{"id": "A1", "title": "old", "title": "new", "company": {"name": 5}}'
+    rows = spark.sql("select 'f' file_name, 1 line_no, 's' source, date'2025-10-01' day, 'range' api, "
+                     "timestamp'2025-10-02' written_at").selectExpr("*", f"'{line}' payload")
+    found = offer_details(rows).first()
+    assert (found.offer_id, found.title, found.company, found.cities) == ("A1", "new", None, [])
