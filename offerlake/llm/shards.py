@@ -1,21 +1,23 @@
-"""Balanced shards by label propagation: linked documents move towards each other under quotas.
+"""Balanced shards that keep equal texts together.
 
-Documents are linked if their texts are equal. They start spread evenly. In each round every linked
-document votes with its shard, and the members of a group ask to move to the open shard where most
-of the others are; a shard admits moves while it is below its quota. A shard that is full closes
-and keeps what it has. Documents without links then fill the shards to their quotas exactly.
+Documents with equal texts form a group. Only the number of groups of each size decides which shard
+takes how many of them, so the plan is made from those counts: the largest groups first, spread over
+the shards by free room. When a group fits nowhere although the shards together have the room,
+groups change places until one shard has it. Only a group that still fits nowhere is cut, and each
+cut fills a shard, so fewer groups are cut than there are shards. Single documents fill the rest.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from bisect import bisect_left
+from collections import Counter, defaultdict
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.llm.support import stored, with_positions
 
 SHARDS = 16
-#: Propagation rounds at most; it stops earlier when nothing moves.
-ROUNDS = 8
 
 
 def quotas(rows: int, shards: int) -> list[int]:
@@ -23,49 +25,74 @@ def quotas(rows: int, shards: int) -> list[int]:
     return [rows // shards + (k < rows % shards) for k in range(shards)]
 
 
-def _lookup(values: list[int], index) -> F.Column:
-    return F.element_at(F.array(*[F.lit(int(v)).cast("long") for v in values]), index + 1)
-
-
-def _shard_sizes(df: DataFrame, shards: int) -> list[int]:
-    found = {r["shard"]: r["count"] for r in df.groupBy("shard").count().collect()}  # one row per shard
-    return [found.get(k, 0) for k in range(shards)]
-
-
-def propagate(linked: DataFrame, rows: int, quota: list[int], rounds: int = ROUNDS) -> DataFrame:
-    """Move the rows of `linked` (link: group key, row: unique number, shard) towards the shard
-    where most of their group is, without taking any shard above its quota."""
-    shards = len(quota)
-    for _ in range(rounds):
-        sizes = _shard_sizes(linked, shards)
-        room = [q - n for q, n in zip(quota, sizes)]
-        if not any(x > 0 for x in room):
-            break
-        votes = linked.groupBy("link", "shard").count().where(_lookup(room, F.col("shard")) > 0)
-        best = votes.groupBy("link").agg(F.max_by("shard", F.struct("count", F.pmod(F.xxhash64("link", "shard"), F.lit(1009)))).alias("to"))
-        asked = stored(
-            linked.join(best, "link", "left")
-            .withColumn("to", F.when(_lookup(room, F.col("shard")) > 0, F.col("to"))), "shard-requests",
-        )
-        moves = asked.where("to is not null and to <> shard").select("row", "to")
-        wanted = moves.count()
-        if not wanted:
-            break
-        admitted = with_positions(moves, ["to"], F.col("row"), wanted, "turn").where(F.col("turn") < _lookup(room, F.col("to")))
-        linked = stored(
-            asked.drop("to").join(admitted.select("row", "to"), "row", "left")
-            .select("link", "row", F.coalesce("to", "shard").alias("shard")), "shard-labels",
-        )
-    return linked
+def _spread(groups: int, size: int, room: list[int]) -> list[int]:
+    """How many of the groups each shard takes whole, in proportion to what fits there."""
+    fits = [r // size for r in room]
+    most = sum(fits)
+    if groups >= most:
+        return fits
+    given = [n * groups // most for n in fits]
+    emptiest = sorted(range(len(room)), key=lambda k: given[k] * size - room[k])
+    for k in emptiest[: groups - sum(given)]:
+        given[k] += 1
+    return given
+
+
+def _gather_room(size: int, room: list[int], held: list[Counter]) -> bool:
+    """Exchange groups between shards until one has room for `size` rows; False if none gets it."""
+    while max(room) < size:
+        to = room.index(max(room))
+        gain, best = 0, None
+        for k, free in enumerate(room):
+            if k == to or not free:
+                continue
+            own = [0, *sorted(s for s, n in held[k].items() if n)]
+            for out in (s for s, n in held[to].items() if n):
+                back = own[bisect_left(own, out - free)] if own[-1] >= out - free else out
+                if out - back > gain:
+                    gain, best = out - back, (k, out, back)
+        if best is None:
+            return False
+        k, out, back = best
+        for shard, less, more in ((to, out, back), (k, back, out)):
+            held[shard][less] -= 1
+            held[shard][more] += 1
+            room[shard] += less - more
+    return True
+
+
+def plan_groups(groups: dict[int, int], quota: list[int]) -> dict[int, list[tuple[int, int]]]:
+    """For each group size, with `groups` of that size: runs (rows, shard) that its groups, laid end
+    to end, are dealt to. The shards end up with exactly `quota` rows."""
+    room, held, cuts = list(quota), [Counter() for _ in quota], defaultdict(list)
+    for size in sorted(groups, reverse=True):
+        given = _spread(groups[size], size, room)
+        for k, n in enumerate(given):
+            held[k][size] += n
+            room[k] -= n * size
+        for _ in range(groups[size] - sum(given)):
+            if size <= max(quota) and _gather_room(size, room, held):
+                k = room.index(max(room))
+                held[k][size] += 1
+                room[k] -= size
+                continue
+            rest = size
+            while rest:
+                k = min(range(len(room)), key=lambda k: (room[k] < rest, abs(room[k] - rest)))
+                part = min(rest, room[k])
+                cuts[size].append((part, k))
+                room[k] -= part
+                rest -= part
+    return {s: [(h[s] * s, k) for k, h in enumerate(held) if h[s]] + cuts[s] for s in groups}
 
 
 def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """Place every document row in one of `shards` shards whose row counts differ by at most one,
-    keeping equal texts together as far as the quotas allow.
+    keeping equal texts together; fewer than `shards` groups of equal texts are cut.
 
     Returns doc_id, size (UTF-8 bytes of the text plus 1), text_crc32, shard and slot (the row's
-    place in its shard, from 0 without gaps). A null text has no bytes and is linked with empty
-    texts. Repeated rows are placed one by one. An empty table gives an empty result.
+    place in its shard, from 0 without gaps). A null text has no bytes and is grouped with empty
+    texts. An empty table gives an empty result.
     """
     text = F.coalesce("text", F.lit("")).cast("binary")
     read = docs.select(
@@ -74,19 +101,23 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     )
     read = stored(read, "shard-rows")
     rows = read.count()
-    shared = read.groupBy("link").count().where("count > 1").withColumnRenamed("count", "members")
-    marked = read.join(shared, "link", "left").withColumn("linked", F.col("members").isNotNull()).drop("members")
-    order = F.struct("doc_id", "link", "size")
-    base = stored(with_positions(marked, ["linked"], order, rows, "row"), "shard-base")
-    quota = quotas(rows, shards)
-    linked = base.where("linked").select("link", "row", F.pmod("row", F.lit(shards)).cast("int").alias("shard"))
-    labels = propagate(stored(linked, "shard-start"), rows, quota)
-    free = [q - n for q, n in zip(quota, _shard_sizes(labels, shards))]
-    ends = [sum(free[: k + 1]) for k in range(shards)]
-    fill = sum(((F.col("row") >= end).cast("int") for end in ends[:-1]), F.lit(0))
-    placed = (
-        base.where("linked").join(labels.select("row", "shard"), "row")
-        .unionByName(base.where("not linked").withColumn("shard", fill))
-    )
-    placed = stored(placed.select("doc_id", "size", "text_crc32", "shard", "link"), "shard-placed")
+    groups = read.groupBy("link").agg(F.count(F.lit(1)).alias("members"))
+    groups = stored(with_positions(groups, ["members"], F.col("link"), rows, "turn"), "shard-groups")
+    # One row per group size: n sizes need n * n / 2 documents, so these are few.
+    counts = {r["members"]: r["count"] for r in groups.groupBy("members").count().collect()}
+    runs = []
+    for members, dealt in plan_groups(counts, quotas(rows, shards)).items():
+        ends = [sum(n for n, _ in dealt[: i + 1]) for i in range(len(dealt))]
+        runs.append((members, ends, [k for _, k in dealt]))
+    plan = docs.sparkSession.createDataFrame(runs, "members long, ends array<long>, homes array<int>")
+    start = F.col("turn") * F.col("members")
+    run_of = lambda row: F.size(F.filter("ends", lambda end: end <= row)) + 1
+    homed = groups.join(F.broadcast(plan), "members").withColumn("start", start).withColumn("run", run_of(start))
+    whole = F.element_at("ends", F.col("run")) >= F.col("start") + F.col("members")
+    kept = read.join(homed.where(whole).select("link", F.element_at("homes", F.col("run")).alias("shard")), "link")
+    cut = read.join(F.broadcast(homed.where(~whole).select("link", "start", "ends", "homes")), "link")
+    cut = with_positions(cut, ["link"], F.struct("doc_id", "size"), rows, "place")
+    cut = cut.withColumn("shard", F.element_at("homes", run_of(F.col("start") + F.col("place"))))
+    columns = ["doc_id", "size", "text_crc32", "shard", "link"]
+    placed = stored(kept.select(columns).unionByName(cut.select(columns)), "shard-placed")
     return with_positions(placed, ["shard"], F.struct("doc_id", "link", "size"), rows, "slot").drop("link")

@@ -79,6 +79,29 @@ def test_a_group_larger_than_a_shard(spark):
     assert Counter(r.shard for r in found) == {k: 100 for k in range(4)}
 
 
+def _split_groups(spark, sizes: list[int], count: int) -> int:
+    """Groups of equal texts that lie in more than one shard, for made-up groups of these sizes."""
+    rows = [(i, f"text {g}") for i, g in enumerate(g for g, n in enumerate(sizes) for _ in range(n))]
+    found = shards.assign_shards(spark.createDataFrame(rows, "doc_id long, text string"), count).collect()
+    taken = Counter(r.shard for r in found)
+    assert len(found) == len(rows) and sorted(taken.values()) == sorted(shards.quotas(len(rows), count))
+    homes = defaultdict(set)
+    for r in found:
+        homes[rows[r.doc_id][1]].add(r.shard)
+    return sum(len(x) > 1 for x in homes.values())
+
+
+@pytest.mark.parametrize("sizes, split", [
+    ([5] * 320, 0),
+    ([2, 3, 4, 7] * 100, 0),
+    ([500] + [2] * 550, 1),
+    ([60] * 16 + [2] * 320, 0),
+])
+def test_groups_that_fit_a_shard_stay_whole(spark, sizes, split):
+    """Every text has a copy, so no single document is there to fill gaps."""
+    assert _split_groups(spark, sizes, 16) == split
+
+
 def test_languages_of_held_out_documents(spark, sf_check):
     truth = {r.doc_id: r.lang for r in queries.read_documents(spark, sf_check).select("doc_id", "lang").collect()}
     rows = [r for r in queries.predict_languages(spark, sf_check).collect() if r.held_out]
