@@ -2,7 +2,8 @@
 
 A text is read as words. Each word enters the network as a learned vector of its own (for words
 seen often enough in training) next to the sum of vectors of its character sequences, so inflected
-and unseen forms are covered. The text is cut into overlapping windows; the network reads each
+and unseen forms are covered. Long words, such as whole sentences in scripts without spaces, enter
+as several overlapping pieces. The text is cut into overlapping windows; the network reads each
 window in both directions, attention weighs its words, and the text's score is that of its worst
 window. Training runs in numpy on a bounded sample of labelled documents.
 """
@@ -27,6 +28,9 @@ WINDOW, STRIDE = 48, 32
 WORD_DIMS, CHAR_DIMS, HIDDEN = 4, 4, 8
 #: Slots for hashed character sequences, and the sequence lengths (word start included).
 CHAR_SLOTS, CHAR_SPANS = 1 << 16, (4, 6)
+#: UTF-8 bytes of a word at most; longer ones are read in pieces that share enough bytes for every
+#: character sequence to lie in one of them.
+WORD_BYTES, SHARED_BYTES = 96, max(CHAR_SPANS) - 1
 #: Words known by themselves occur in at least this many training documents.
 WORD_DOCS = 3
 #: Bounds of the training sample: documents, and characters of each.
@@ -40,14 +44,33 @@ WINDOWS_AT_ONCE, CACHE_WORDS = 1024, 400_000
 WORDS_AT_ONCE = 10_000
 
 
+def _pieces(word: str) -> Iterator[str]:
+    """The word in pieces of at most WORD_BYTES, cut between characters."""
+    data, start = word.encode("utf-8", "surrogatepass"), 0
+    while len(data) - start > WORD_BYTES:
+        end = start + WORD_BYTES
+        while data[end] & 0xC0 == 0x80:  # inside a character
+            end -= 1
+        yield data[start:end].decode("utf-8", "surrogatepass")
+        start = end - SHARED_BYTES
+        while data[start] & 0xC0 == 0x80:
+            start -= 1
+    yield data[start:].decode("utf-8", "surrogatepass")
+
+
 def split_words(text: str | None) -> list[str]:
-    return (text or "").lower().split()
+    """The text's words in lower case, long ones in pieces."""
+    words = (text or "").lower().split()
+    short = WORD_BYTES // 4  # characters that fit in any script
+    if max(map(len, words), default=0) <= short:
+        return words
+    return [x for w in words for x in ((w,) if len(w) <= short else _pieces(w))]
 
 
 def char_slots(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Slots of all character sequences of the words, and where each word's begin. Sequences are
     taken from the UTF-8 bytes, with a mark before the first."""
-    data = [b"^" + w.encode("utf-8", "surrogatepass")[:96] for w in words]
+    data = [b"^" + w.encode("utf-8", "surrogatepass") for w in words]
     size = np.fromiter(map(len, data), np.int64, len(data))
     text = np.frombuffer(b"".join(data) + bytes(max(CHAR_SPANS)), np.uint8).astype(np.uint32)
     ends = np.cumsum(size)

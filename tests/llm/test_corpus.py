@@ -136,6 +136,16 @@ def test_toxicity_of_odd_texts(docs, made_docs, no_docs):
     assert toxicity.toxicity_scores(no_docs, net).count() == 0
 
 
+def test_toxicity_reads_long_words_to_their_end():
+    """Made-up texts without white space; a made-up word near their end decides the label."""
+    rng = np.random.default_rng(1)
+    texts = ["".join(rng.choice(list("日本語中文字典山川"), 300)) + ("粗野話語" if i % 2 else "") + "。" * 9 for i in range(200)]
+    net = toxicity.train(texts[:150], [i % 2 for i in range(150)])
+    words = [toxicity.split_words(x) for x in texts[150:]]
+    toxic = toxicity._score_words(net, {"ids": {}, "vectors": []}, words) > 0
+    assert np.mean(toxic == np.arange(150, 200) % 2) > 0.9
+
+
 def test_gradients_match_differences():
     rng = np.random.default_rng(0)
     net = toxicity.train(["a b", "c d"] * 4, [1, 0] * 4)
