@@ -99,5 +99,25 @@ def test_hourly_fetch_counts_drop_late_responses(spark):
     late = [(4, "f", 200, day.replace(hour=5, minute=30)), (5, "f", None, day.replace(hour=12, minute=30))]
     spark.createDataFrame(late, schema).coalesce(1).write.parquet(f"{root}/in/b")
     got = run_fetch_counts_stream(spark, pattern, f"{root}/out", max_files_per_trigger=1)
-    rows = sorted((r.window_start.hour, r.n_responses, r.n_failures) for r in got.collect())
+    rows = sorted((r.window_start.hour, r.n_responses, r.n_failures) for r in got.where("is_final").collect())
     assert rows == [(5, 1, 0), (6, 1, 1), (9, 1, 0)]
+    still_open = [(r.window_start.hour, r.n_responses, r.n_failures) for r in got.where("not is_final").collect()]
+    assert still_open == [(12, 1, 1)]
+
+
+def test_hourly_fetch_counts_hold_each_response_once(spark, sf_check):
+    from offerlake.streaming.fetch_counts import run_fetch_counts_stream
+
+    responses = FeedTables(spark, sf_check).page_responses
+    root = _scratch(spark)
+    responses.unionByName(responses).repartition(2).write.parquet(f"{root}/in/a")
+    pattern = f"{root}/in/*/*.parquet"
+    run_fetch_counts_stream(spark, pattern, f"{root}/out", lateness="1000 days", max_files_per_trigger=1)
+    responses.write.parquet(f"{root}/in/b")
+    got = run_fetch_counts_stream(spark, pattern, f"{root}/out", lateness="1000 days", max_files_per_trigger=1)
+    want = (
+        responses.dropDuplicates(["response_id"])
+        .groupBy("source", F.date_trunc("hour", "fetched_at").alias("window_start"))
+        .agg(F.count("*"), F.count_if(F.coalesce(F.col("status") >= 400, F.lit(True))))
+    )
+    assert _rows(got.select("source", "window_start", "n_responses", "n_failures")) == _rows(want)
