@@ -125,18 +125,29 @@ class Mixture:
     draws: DataFrame
 
     def taken(self) -> DataFrame:
-        """Per document row: doc_id, size, source_size, target of its source, and the words taken
-        from it, repeats counted."""
-        times = self.draws.groupBy("key", "block").count()
+        """Per document row: doc_id, size, source_size, target of its source, the words taken from
+        it, repeats counted, and how many of them each shard got (only shards that drew it)."""
+        by_shard = self.draws.groupBy("key", "block", "shard").agg(F.count("*").alias("times"))
+        times = by_shard.groupBy("key", "block").agg(
+            F.sum("times").alias("times"), F.array_sort(F.collect_list(F.struct("shard", "times"))).alias("dealt")
+        )
+        words = F.transform("dealt", lambda d: F.struct(d["shard"].alias("shard"), (d["times"] * F.col("size")).alias("words")))
         return (
             self.docs.select("doc_id", "key", "block", "size").join(self.sources, "key")
             .join(times, ["key", "block"], "left")
-            .select("doc_id", "size", "source_size", "target", (F.col("size") * F.coalesce("count", F.lit(0))).alias("taken"))
+            .select(
+                "doc_id", "size", "source_size", "target", (F.col("size") * F.coalesce("times", F.lit(0))).alias("taken"),
+                F.coalesce(words, F.array().cast("array<struct<shard:int,words:bigint>>")).alias("taken_by_shard"),
+            )
         )
 
     def rows(self, docs: DataFrame) -> DataFrame:
-        """The mixture itself: the rows of `docs`, as often as they are drawn, dealt to the shards
-        and shuffled within each."""
+        """The mixture itself: the rows of `docs`, as often as they are drawn."""
+        return self.sharded_rows(docs).select("row.*")
+
+    def sharded_rows(self, docs: DataFrame) -> DataFrame:
+        """The mixture with its shards: (shard, row), where row holds the columns of `docs`, shuffled
+        within each shard."""
         whole = docs.select("doc_id", "source", F.struct("*").alias("row"))
         drawn = self.draws.groupBy("key", "block").agg(F.collect_list(F.struct("shard", "draw")).alias("draws"))
         mixed = (
@@ -144,7 +155,7 @@ class Mixture:
             .withColumn("order", F.xxhash64("doc_id", "draw"))
         )
         dealt = mixed.repartition("shard", F.pmod("order", F.lit(64))).sortWithinPartitions("shard", "order")
-        return dealt.select("row.*")
+        return dealt.select("shard", "row")
 
 
 def placed_blocks(docs: DataFrame) -> DataFrame:

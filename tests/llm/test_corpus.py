@@ -49,6 +49,19 @@ def test_mixture_meets_targets(docs, made_docs):
     assert all(counts[r.doc_id] * r.size == r.taken * copies[r.doc_id] for r in rows if r.size)
 
 
+def test_mixture_shows_what_each_shard_gets(docs):
+    mixture = mixing.plan_mixture(docs)
+    sizes, expected = {}, Counter()
+    for r in mixture.taken().collect():
+        sizes[r.doc_id] = r.size
+        assert sum(d.words for d in r.taken_by_shard) == r.taken
+        expected.update({(r.doc_id, d.shard): d.words for d in r.taken_by_shard})
+    got = Counter()
+    for r in mixture.sharded_rows(docs).collect():
+        got[r.row.doc_id, r.shard] += sizes[r.row.doc_id]
+    assert got == expected and len({shard for _, shard in got}) == 16
+
+
 def test_split_is_exact():
     draws = np.array([1000, 0, 37, 5])
     split = mixing.split_draws(draws, 7, np.random.default_rng(0))
