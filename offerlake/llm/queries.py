@@ -8,8 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlake.llm import language, mixing, near_vectors, repeated_text
-from offerlake.llm import shards, simhash, token_files, top_k, toxicity, word_bpe
+from offerlake.llm import language, mixing, near_vectors, quality, repeated_text
+from offerlake.llm import shards, simhash, source_audit, token_files, top_k, toxicity, word_bpe
 from offerlake.llm.support import read_documents
 
 #: Every fifth document by this hash is held out: models never learn from it.
@@ -89,3 +89,17 @@ def write_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of every document written to files, and what the files hold when read back."""
     files = token_files.write_token_files(read_documents(spark, folder), tokenizer_file("byte_bpe_50k.json"))
     return token_files.token_file_index(spark, files)
+
+
+def compare_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's terms are from those of the other sources and of its language."""
+    return source_audit.audit_sources(read_documents(spark, folder))
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from preferences between the labelled ones."""
+    docs = read_documents(spark, folder)
+    labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet").where(f"not ({HELD_OUT})")
+    scores = quality.quality_scores(docs, quality.train_on(docs, labels))
+    predicted = (F.col("score") >= quality.CUT).cast("int").alias("predicted")
+    return scores.select("doc_id", F.expr(HELD_OUT).alias("held_out"), "score", predicted)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import pickle
 import sys
 import types
 import uuid
 from collections.abc import Callable
 from typing import Any
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -50,6 +52,13 @@ def worker_state(key: str, build: Callable[[], Any]) -> Any:
     return store.__dict__[key]
 
 
+def shipped(spark: SparkSession, model: Any) -> Callable[[], Any]:
+    """A model sent to every executor once; the result loads it there. It travels with its class, so
+    executors need no copy of the package."""
+    sent = spark.sparkContext.broadcast(cloudpickle.dumps(model))
+    return lambda: pickle.loads(sent.value)
+
+
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
 
