@@ -44,12 +44,14 @@ def stored_in_buckets(df: DataFrame, key: str, job: str) -> DataFrame:
 
 
 def worker_state(key: str, build: Callable[[], Any]) -> Any:
-    """State kept for the life of a Python worker process, such as a loaded tokenizer. Functions
-    travel to executors by value, so their module's globals don't outlive a task."""
+    """State that a Python worker process keeps between tasks, such as a loaded tokenizer, until another
+    state is asked for: a worker never holds two. Functions travel to executors by value, so their
+    module's globals don't outlive a task."""
     store = sys.modules.setdefault("_offerlake_worker", types.ModuleType("_offerlake_worker"))
-    if key not in store.__dict__:
-        store.__dict__[key] = build()
-    return store.__dict__[key]
+    if getattr(store, "key", None) != key:
+        store.state = None  # free the old one before the new one is built
+        store.key, store.state = key, build()
+    return store.state
 
 
 def shipped(spark: SparkSession, model: Any) -> Callable[[], Any]:

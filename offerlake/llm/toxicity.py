@@ -10,7 +10,6 @@ window. Training runs in numpy on a bounded sample of labelled documents.
 
 from __future__ import annotations
 
-import uuid
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -20,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.llm.support import bounded_sample, worker_state
+from offerlake.llm.support import bounded_sample, shipped
 
 #: Words in a window, and how far the next window starts behind it.
 WINDOW, STRIDE = 48, 32
@@ -38,7 +37,7 @@ TRAIN_DOCS, TRAIN_CHARS = 4000, 8_000
 EPOCHS, BATCH = 16, 128
 #: Epochs before which the worst windows are searched anew, and folds for the starting vectors.
 SEARCHES, FOLDS = (0, 1, 3, 6, 10), 4
-#: Windows read at once, and words whose vectors a worker process keeps.
+#: Windows read at once, and words whose vectors a task keeps.
 WINDOWS_AT_ONCE, CACHE_WORDS = 1024, 400_000
 #: Words whose character sequences are looked up at once.
 WORDS_AT_ONCE = 10_000
@@ -321,15 +320,14 @@ def train_on(docs: DataFrame, labels: DataFrame, limit: int = TRAIN_DOCS) -> Net
 
 def _scored(docs: DataFrame, net: Network):
     """For a partition's batches: slices of them with their texts' scores."""
-    shared = docs.sparkSession.sparkContext.broadcast(net)  # bounded by the training sample
-    name = f"toxicity:{uuid.uuid4().hex}"
+    load = shipped(docs.sparkSession, net)  # bounded by the training sample
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-        state = worker_state(name, lambda: {"ids": {}, "vectors": [np.zeros((0, 6 * HIDDEN), np.float32)]})
+        net, state = load(), {"ids": {}, "vectors": [np.zeros((0, 6 * HIDDEN), np.float32)]}
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                logits = _score_words(shared.value, state, [split_words(x.as_py()) for x in part.column("text")])
+                logits = _score_words(net, state, [split_words(x.as_py()) for x in part.column("text")])
                 yield part, 1 / (1 + np.exp(-logits.astype(np.float64)))
     return run
 
