@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.llm.support import bounded_sample
+from offerlake.llm.support import bounded_sample, shipped
 
 #: Families of common languages by ISO 639-1 code; any other language is a family of its own.
 FAMILIES = {
@@ -142,13 +142,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Rows (doc_id, lang_pred, score) from every whole text. A text that is null or has no letter
     gets `und` with score 0. Rows come out as often as they came in; other columns are not read; an
     empty table gives an empty result."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by the number of languages
+    load = shipped(docs.sparkSession, model)  # bounded by the number of languages
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = load()
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                langs, scores = shared.value.predict(part.column("text").to_pylist())
+                langs, scores = model.predict(part.column("text").to_pylist())
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(langs, pa.string()), pa.array(scores)],
                     ["doc_id", "lang_pred", "score"],
