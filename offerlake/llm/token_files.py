@@ -64,6 +64,8 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        if self.tokenizer.get_vocab_size() > 1 << 16:
+            raise ValueError(f"{path} has more ids than 16 bits can hold")
         self.known: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:

@@ -67,7 +67,7 @@ def test_shared_filters_count_once():
 @pytest.mark.parametrize("size", [4096, 40])
 def test_exact_top_k(spark, made_vectors, size, monkeypatch):
     monkeypatch.setattr(top_k, "BLOCK", size)
-    monkeypatch.setattr(top_k, "FIRST_READ", 4)
+    monkeypatch.setattr(top_k, "QUERIES", size // 8)
     frame = spark.createDataFrame(made_vectors + made_vectors[:3], SCHEMA)
     found = top_k.top_k(frame, F.col("vec_id") % 20 == 0, 20).collect()
     whole = {i: [math.floor(64 * v) for v in x] for i, x, *_ in made_vectors if usable(x)}
@@ -79,6 +79,20 @@ def test_exact_top_k(spark, made_vectors, size, monkeypatch):
     assert {tuple(r) for r in found} == expected and len(found) == len(expected)
 
 
+def test_large_components_count_in_full(spark):
+    rng = np.random.default_rng(4)
+    sizes = [90_000, 120_000, 150_000, 1e9, 2e9, 3e15] + [1] * 30
+    rows = [(i, (rng.normal(size=8) * size).tolist()) for i, size in enumerate(sizes)] + [(40, [1e300] * 8), (41, [-1e300] * 8)]
+    found = top_k.top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.lit(True), 5).collect()
+    whole = {i: [math.floor(64 * v) for v in x] for i, x in rows}
+    cut = lambda n: min(max(n, -2**63), 2**63 - 1)
+    expected = set()
+    for q in whole:
+        scores = sorted((-cut(sum(a * b for a, b in zip(whole[q], x))), i) for i, x in whole.items() if i != q)
+        expected |= {(q, rank, i, -s) for rank, (s, i) in enumerate(scores[:5], 1)}
+    assert {tuple(r) for r in found} == expected
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near_vectors.near_vectors(none).count() == 0
