@@ -29,6 +29,15 @@ LONE_SURROGATE = re.compile("[\ud800-\udfff]")
 STRICT_STRING_PATTERN = r'"(?:[^"\\\x00-\x1f]++|\\.)*+"'
 STRUCTURE_PATTERN = r"^[\s{}\[\],:0-9eE+\-.truefalsn]*$"
 
+# A number that a parser may not keep as written: one with an exponent, or with 16 characters or more.
+LONG_NUMBER = r"-?[0-9][0-9.eE+\-]{15,}+|-?[0-9.]++[eE][+\-]?[0-9]++"
+# The text up to the next such number outside string literals, then the number.
+LONG_NUMBER_PATTERN = (
+    r'\G((?:[^"0-9\-]++|"(?:[^"\\]++|\\.)*+"|(?!' + LONG_NUMBER + r")-?[0-9][0-9.eE+\-]*+)*+)(" + LONG_NUMBER + ")"
+)
+# Put before such a number when it travels as a string.
+NUMBER_MARK = r"\u0001number "
+
 # White space that JSON allows around a value.
 JSON_SPACE = " \t\n\r"
 BYTE_ORDER_MARK = "﻿"
@@ -80,11 +89,30 @@ def is_complete_json(trimmed: Column | str) -> Column:
 
 def as_json_text(texts: Column, values: Column) -> Column:
     """Array elements as JSON text. `texts` holds them as Spark reads an array of strings, where a
-    string has lost its quotes; `values` holds the same elements as variants, which tell strings."""
+    string has lost its quotes; `values` holds the same elements as variants, which tell strings.
+
+    There are no variants when an object of the text repeats a key and the session does not allow that.
+    Then an element that is no JSON by itself is taken for a string."""
     quoted = F.zip_with(
         texts, values, lambda t, v: F.when(F.schema_of_variant(v) == "STRING", F.to_json(v)).otherwise(t)
     )
-    return F.when(F.exists(texts, lambda t: ~t.startswith("{")), quoted).otherwise(texts)
+    guessed = F.transform(texts, lambda t: F.when(t.isNull() | is_complete_json(t), t).otherwise(_as_string(t)))
+    return F.when(F.exists(texts, lambda t: ~t.startswith("{")), F.coalesce(quoted, guessed)).otherwise(texts)
+
+
+def _as_string(text: Column) -> Column:
+    return F.regexp_extract(F.to_json(F.array(text)), r"(?s)^\[(.*)\]$", 1)
+
+
+def shield_numbers(text: Column) -> Column:
+    """JSON text whose long numbers are marked strings, so that parsing keeps every digit."""
+    marked = F.regexp_replace(text, F.lit(LONG_NUMBER_PATTERN), F.lit(f'$1"\\{NUMBER_MARK}$2"'))
+    return F.when(text.rlike(r"[0-9.]{15}|[0-9.][eE][+\-]?[0-9]"), marked).otherwise(text)
+
+
+def unshield_numbers(text: Column) -> Column:
+    """The marked strings as numbers again."""
+    return F.regexp_replace(text, F.lit(f'"\\{NUMBER_MARK}([^"]*)"'), F.lit("$1"))
 
 
 def _plain_string(match: re.Match) -> str:

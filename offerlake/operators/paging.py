@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 
 from offerlake.functions.windows import day_end_epoch, day_end_iso, day_start_epoch, day_start_iso
 
+#: Pages planned for one run at most. No service answers that many, so an absurd total or page count
+#: costs its own run a missing page and no other run anything.
+MOST_PAGES = 100_000
+
 PAGE_ZERO_COLUMNS = ("class", "r_first", "r_last", "r_total", "nb_pages", "nb_hits", "n_records")
 
 
@@ -54,7 +58,8 @@ def plan_requests(runs: DataFrame, classified: DataFrame, capped: bool = True) -
     range_more = _range_steps(j, capped)
     page_more = F.greatest(F.coalesce(F.col("p0_nb_pages"), F.lit(1)), F.lit(1)).cast("long") - 1
     more = F.when(~ok0, F.lit(0)).when(is_range, range_more).otherwise(page_more)
-    exploded = j.withColumn("page_no", F.explode(F.sequence(F.lit(0), more.cast("int"))))
+    more = F.least(more, F.lit(MOST_PAGES - 1)).cast("int")
+    exploded = j.withColumn("page_no", F.explode(F.sequence(F.lit(0), more)))
     size = F.col("page_size").cast("long")
     k = F.col("page_no").cast("long")
     start = F.when(k == 0, F.lit(0).cast("long")).otherwise(F.col("p0_r_first") + k * size)

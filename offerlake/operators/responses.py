@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerlake.functions.json import as_json_text, is_json_object
+from offerlake.functions.json import as_json_text, is_json_object, shield_numbers, unshield_numbers
 from offerlake.functions.ranges import has_range, range_first, range_last, range_total
 
 # The fields read from each body. Only the first element of results is looked into.
@@ -77,22 +77,22 @@ def classify(kept: DataFrame) -> DataFrame:
     no_paging, for fatal pages only).
     """
     is_range = F.col("api") == "range"
-    parsed = kept.select(
+    shielded = kept.select("*", is_json_object("body").alias("is_object"), shield_numbers(F.col("body")).alias("_body"))
+    parsed = shielded.select(
         "*",
-        is_json_object("body").alias("is_object"),
-        F.when(is_range, F.from_json("body", RANGE_ENVELOPE).resultats).alias("_env"),
-        F.when(~is_range, F.from_json("body", PAGE_ENVELOPE).results).alias("_res"),
+        F.when(is_range, F.from_json("_body", RANGE_ENVELOPE).resultats).alias("_env"),
+        F.when(~is_range, F.from_json("_body", PAGE_ENVELOPE).results).alias("_res"),
     )
     first = F.get(F.col("_res"), 0)
     result = F.from_json(first, RESULT_ENVELOPE)
-    body = F.try_parse_json("body")
+    body = F.try_parse_json("_body")
     odd_result = F.coalesce(F.to_json(F.try_variant_get(body, "$.results[0]", "variant")), F.lit("null"))
     range_values = F.try_variant_get(body, "$.resultats", "array<variant>")
     hit_values = F.try_variant_get(body, "$.results[0].hits", "array<variant>")
+    records = F.when(is_range, as_json_text(F.col("_env"), range_values)).otherwise(as_json_text(result.hits, hit_values))
     step = parsed.select(
         "*",
-        F.when(is_range, as_json_text(F.col("_env"), range_values))
-        .otherwise(as_json_text(result.hits, hit_values)).alias("records"),
+        F.transform(records, unshield_numbers).alias("records"),
         F.when(~is_range, result.nbPages).alias("nb_pages"),
         F.when(~is_range, result.nbHits).alias("nb_hits"),
         F.when(
@@ -105,7 +105,7 @@ def classify(kept: DataFrame) -> DataFrame:
         F.when(is_range, range_first("content_range")).alias("r_first"),
         F.when(is_range, range_last("content_range")).alias("r_last"),
         F.when(is_range, range_total("content_range")).alias("r_total"),
-    ).drop("_env", "_res")
+    ).drop("_env", "_res", "_body")
 
     status = F.col("status")
     n_records = F.greatest(F.coalesce(F.size("records"), F.lit(0)), F.lit(0))

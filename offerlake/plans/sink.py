@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offerlake.functions.json import encode_json_line
+from offerlake.sources.landing_files import read_ndjson_lines
 
 ORDER = ("source", "day", "page_no", "pos")
 # Keeps a landed file far below what a reader can take whole.
@@ -53,20 +54,10 @@ def read_daily_ndjson(spark: SparkSession, root: str) -> DataFrame:
     """Read the landing zone back: source and day from the partition layout, and line_no counting
     1, 2, ... within each (source, day) across its files in name order.
 
-    Each file is read whole and split into lines; line numbers are a file's offset (a running sum
-    over the per-file counts, one row per file) plus the line's place in the file.
+    Blank lines are left out. Line numbers are a file's offset (a running sum over the per-file counts,
+    one row per file) plus the line's place in the file.
     """
-    files = (
-        spark.read.schema("value string, source string, day date")
-        .text(root, wholetext=True)
-        .select("source", "day", F.col("_metadata.file_name").alias("file_name"), "value")
-    )
-    lines = files.select(
-        "source",
-        "day",
-        "file_name",
-        F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), "\n")).alias("pos", "line"),
-    ).where(F.col("line") != "")
+    lines = read_ndjson_lines(spark, root).where("line <> ''").withColumn("pos", F.col("line_no") - 1)
     per_file = lines.groupBy("source", "day", "file_name").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy("source", "day").orderBy("file_name").rowsBetween(
         Window.unboundedPreceding, -1
