@@ -25,6 +25,7 @@ from offerlake.plans.ingest_job import (
     stored_responses_model,
 )
 from offerlake.plans.ingest_job import rerun_days as rerun_days_job
+from offerlake.plans.operations import LandingZone
 from offerlake.plans.recommend import recommend_offers as recommend_offers_op
 from offerlake.plans.sink import encode_ndjson as encode_ndjson_op
 from offerlake.plans.sink import landing_manifest as landing_manifest_op
@@ -344,6 +345,19 @@ def merge_into_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge_into_landing_op(landed, t.landing_lines, f"{out}/zone")
 
 
+def operate_landing_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Operate one standing zone over the run log, in two executions of consecutive dates, and return what
+    each run created, replaced or left alone."""
+    t = FeedTables(spark, tables_dir)
+    zone = LandingZone(spark, new_job_dir(spark, "operate_landing_zone"))
+    zone.open(t.landing_lines)
+    days = validate_runs_op(t.feeds, t.feed_runs).where("valid").select(F.date_add("day", 1).alias("date")).distinct()
+    dates = sorted(r.date for r in days.collect())
+    for part in (dates[: len(dates) // 2], dates[len(dates) // 2:]):
+        zone.execute(t.feeds, t.feed_runs, t.page_responses, part)
+    return zone.record()
+
+
 def landing_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Before replacing stored days: new and stored lines, and offer ids added and removed, per landed day."""
     t = FeedTables(spark, tables_dir)
