@@ -43,6 +43,15 @@ def day_end_iso(day: Column | str) -> Column:
     return F.concat(F.date_format(_c(day), "yyyy-MM-dd"), F.lit("T23:59:59Z"))
 
 
+def epoch_iso(seconds: Column | str) -> Column:
+    """`YYYY-MM-DDThh:mm:ssZ` for an epoch second."""
+    s = _c(seconds)
+    day = F.date_from_unix_date(F.floor(s / SECONDS_PER_DAY).cast("int"))
+    time = F.pmod(s, F.lit(SECONDS_PER_DAY))
+    parts = [F.lpad(F.floor(x).cast("string"), 2, "0") for x in (time / 3600, F.pmod(time / 60, F.lit(60)), F.pmod(time, F.lit(60)))]
+    return F.concat(F.date_format(day, "yyyy-MM-dd"), F.lit("T"), F.concat_ws(":", *parts), F.lit("Z"))
+
+
 def day_start_ts(day: Column | str) -> Column:
     """00:00:00 UTC of a date as a timestamp."""
     return F.timestamp_seconds(day_start_epoch(day))
