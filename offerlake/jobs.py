@@ -15,7 +15,7 @@ from offerlake.operators import landing as landing_ops
 from offerlake.operators import offers as offer_ops
 from offerlake.operators.runs import previous_day_window as previous_day_window_op
 from offerlake.operators.runs import validate_runs as validate_runs_op
-from offerlake.plans import catalogue, reports
+from offerlake.plans import alarms, alerts, catalogue, market, reports
 from offerlake.plans.ingest import FeedIngest
 from offerlake.plans.ingest_job import (
     LANDED_SCHEMA,
@@ -33,7 +33,7 @@ from offerlake.plans.sink import read_daily_ndjson
 from offerlake.plans.sink import write_daily_ndjson as write_ndjson_partitions
 from offerlake.plans.zone import landing_diff as landing_diff_op
 from offerlake.plans.zone import merge_into_landing as merge_into_landing_op
-from offerlake.sources.tables import FeedTables
+from offerlake.sources.tables import FeedTables, read_table
 from offerlake.storage import new_job_dir
 
 # The search the feeds were configured with, re-run on stored offers.
@@ -528,6 +528,21 @@ def offer_lifetimes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lifetimes(_typed(spark, tables_dir))
 
 
+def batch_size_alarms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed-days with far fewer or far more records than usual for a weekday or a weekend."""
+    return alarms.batch_size_alarms(reports.batch_counts(_model(spark, tables_dir)))
+
+
+def page_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offers repeated in a run, moved to another page since the run before, or probably skipped."""
+    return alarms.page_drift_report(_ingested(spark, tables_dir))
+
+
+def error_families(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error answers grouped by message, numbers and ids aside."""
+    return alarms.error_families(FeedTables(spark, tables_dir).page_responses)
+
+
 # --- streaming -------------------------------------------------------------------------------
 
 
@@ -626,3 +641,29 @@ def search_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents.write.parquet(out)
     stored = spark.read.schema(documents.schema).parquet(out)
     return catalogue.search_offers(stored, FeedTables(spark, tables_dir).feeds)
+
+
+def saved_search_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored offer reported once to each saved search it matches. The older half of the days is
+    alerted first, the newer half is added to it."""
+    t = FeedTables(spark, tables_dir)
+    out = new_job_dir(spark, "saved_search_alerts")
+    typed = offer_ops.typed_offer_fields(_listed_objects(spark, tables_dir), keep=("written_at",))
+    typed.where("offer_id is not null and title is not null").drop("country_codes", "offer_ts").write.parquet(f"{out}/lines")
+    lines, searches = spark.read.parquet(f"{out}/lines"), alerts.saved_searches(t.feeds)
+    first, last = lines.agg(F.min("day"), F.max("day")).first()
+    if first is not None:
+        middle = first + (last - first) / 2
+        alerts.add_alerts(lines.where(F.col("day") <= middle), searches, f"{out}/alerts")
+    return alerts.add_alerts(lines.where(F.col("day") > middle) if first else lines, searches, f"{out}/alerts")
+
+
+def market_tension_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored offers against the job seekers who would take them, by city and contract type."""
+    offers = catalogue.offer_catalogue(_listed_objects(spark, tables_dir))
+    return market.market_tension_report(offers, read_table(spark, tables_dir, "seekers"), FeedTables(spark, tables_dir).feeds)
+
+
+def skill_pay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What skills employers ask for, what they pay, and which other skill goes with each."""
+    return market.skill_pay_report(_listed_objects(spark, tables_dir))

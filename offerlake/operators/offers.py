@@ -24,6 +24,9 @@ TYPED_COLUMNS = (
 )
 
 
+# How range offers tell a yearly pay.
+YEARLY_PAY = r"\AAnnuel de ([0-9]+) à ([0-9]+) EUR\z"
+
 # 9999-12-31T23:59:59Z: a larger epoch is in another unit, such as microseconds.
 LAST_EPOCH_SECOND = 253_402_300_799
 
@@ -115,6 +118,18 @@ def offer_details(objects: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return rows if "_v" in keep else rows.drop("_v")
 
 
+def range_offer_skills(objects: DataFrame) -> DataFrame:
+    """Lines of range offers with an id, the distinct labels of the skills they ask for, and their pay: the
+    middle of a yearly span in euros, null when the salary is told otherwise."""
+    rows = typed_offer_fields(objects.where("api = 'range'"), keep=("written_at", "_v")).where("offer_id is not null")
+    skills = F.try_variant_get("_v", "$.skills", "array<variant>")
+    labels = F.array_compact(F.transform(skills, lambda skill: _string_at(skill, "$.label")))
+    ends = [F.regexp_extract(_string_at(F.col("_v"), "$.salary.label"), YEARLY_PAY, i).try_cast("double") for i in (1, 2)]
+    return rows.withColumns({
+        "skills": F.coalesce(F.array_distinct(labels), F.array().cast("array<string>")), "pay": (ends[0] + ends[1]) / 2,
+    }).drop("_v")
+
+
 def filter_keyword(typed: DataFrame, keyword: str = "data") -> DataFrame:
     """Offers whose title holds the keyword as a whole word, case-insensitively."""
     return typed.where(matches_keyword("title", keyword)).select(

@@ -21,7 +21,7 @@ SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 FIELDS = ("title", "company", "contract_type", "cities", "offer_ts")
 
 
-def _current(lines: DataFrame, keys: list[str], fields: tuple[str, ...], *more: Column) -> DataFrame:
+def current_lines(lines: DataFrame, keys: list[str], fields: tuple[str, ...], *more: Column) -> DataFrame:
     """One row per key with the fields of its current line."""
     latest = F.max(F.struct("day", "written_at", "file_name", "line_no", *fields)).alias("_line")
     rows = lines.groupBy(*keys).agg(latest, *more)
@@ -32,7 +32,7 @@ def _current(lines: DataFrame, keys: list[str], fields: tuple[str, ...], *more:
 def offer_catalogue(objects: DataFrame) -> DataFrame:
     """One row per offer: its current line's fields and every feed that ever stored it."""
     sources = F.array_sort(F.collect_set("source")).alias("sources")
-    rows = _current(offer_details(objects), ["api", "offer_id"], FIELDS, sources)
+    rows = current_lines(offer_details(objects), ["api", "offer_id"], FIELDS, sources)
     return rows.select(
         "api", "offer_id", "day", "title", "company", "contract_type", "cities", "offer_ts", "sources"
     )
@@ -92,7 +92,7 @@ def weekly_market_report(objects: DataFrame) -> DataFrame:
     """Offers per week and api, in total and by company, contract type and city, with their share
     of the week and the change against the week before. An offer counts once a week."""
     lines = offer_details(objects).withColumn("week_start", F.trunc("day", "week"))
-    offers = _current(lines, ["week_start", "api", "offer_id"], ("company", "contract_type", "cities"))
+    offers = current_lines(lines, ["week_start", "api", "offer_id"], ("company", "contract_type", "cities"))
 
     def figure(dimension: str, value: Column) -> Column:
         return F.struct(F.lit(dimension).alias("dimension"), value.alias("value"))
@@ -159,7 +159,7 @@ def offer_version_history(objects: DataFrame) -> DataFrame:
 
 def search_documents(objects: DataFrame) -> DataFrame:
     """Every offer with the words of its title and description, for `search_offers`."""
-    offers = _current(offer_details(objects), ["api", "offer_id"], ("title", "description"))
+    offers = current_lines(offer_details(objects), ["api", "offer_id"], ("title", "description"))
     text = F.concat_ws(" ", "title", "description")
     return offers.select(
         "api", "offer_id", "title", F.filter(F.split(plain_form(text), " "), lambda w: w != "").alias("words")
