@@ -31,6 +31,7 @@ from offerlake.plans.sink import encode_ndjson as encode_ndjson_op
 from offerlake.plans.sink import landing_manifest as landing_manifest_op
 from offerlake.plans.sink import read_daily_ndjson
 from offerlake.plans.sink import write_daily_ndjson as write_ndjson_partitions
+from offerlake.plans.warehouse import OfferWarehouse
 from offerlake.plans.zone import landing_diff as landing_diff_op
 from offerlake.plans.zone import merge_into_landing as merge_into_landing_op
 from offerlake.sources.tables import FeedTables, read_table
@@ -616,6 +617,18 @@ def build_offer_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalogue.write_catalogue(offers, new_job_dir(spark, "offer_catalogue"))
 
 
+def refresh_offer_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land a new batch in the standing zone, bring the offer catalogue up to date, and return which offers
+    were added, updated or removed."""
+    t = FeedTables(spark, tables_dir)
+    out = new_job_dir(spark, "refresh_offer_catalogue")
+    warehouse = OfferWarehouse(spark, f"{out}/warehouse")
+    warehouse.open(_listed_objects(spark, tables_dir))
+    landed = stored_model(t.feeds, t.feed_runs, t.page_responses, out).landed
+    merge_into_landing_op(landed, t.landing_lines, f"{out}/zone")
+    return warehouse.land(landed, t.feeds)
+
+
 def jobs_on_both_apis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Jobs advertised through both APIs, and which of them had each job first."""
     return catalogue.jobs_on_both_apis(catalogue.offer_catalogue(_listed_objects(spark, tables_dir)))

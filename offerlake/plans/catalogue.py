@@ -31,8 +31,13 @@ def current_lines(lines: DataFrame, keys: list[str], fields: tuple[str, ...], *m
 
 def offer_catalogue(objects: DataFrame) -> DataFrame:
     """One row per offer: its current line's fields and every feed that ever stored it."""
+    return catalogue_of(offer_details(objects))
+
+
+def catalogue_of(lines: DataFrame) -> DataFrame:
+    """The same from lines whose fields are typed already."""
     sources = F.array_sort(F.collect_set("source")).alias("sources")
-    rows = current_lines(offer_details(objects), ["api", "offer_id"], FIELDS, sources)
+    rows = current_lines(lines, ["api", "offer_id"], FIELDS, sources)
     return rows.select(
         "api", "offer_id", "day", "title", "company", "contract_type", "cities", "offer_ts", "sources"
     )
