@@ -107,12 +107,14 @@ def _as_string(text: Column) -> Column:
 def shield_numbers(text: Column) -> Column:
     """JSON text whose long numbers are marked strings, so that parsing keeps every digit."""
     marked = F.regexp_replace(text, F.lit(LONG_NUMBER_PATTERN), F.lit(f'$1"\\{NUMBER_MARK}$2"'))
-    return F.when(text.rlike(r"[0-9.]{15}|[0-9.][eE][+\-]?[0-9]"), marked).otherwise(text)
+    # Few texts have any: only a number after a bracket, colon or comma is worth the long way.
+    return F.when(text.rlike(r"[\[:,]\s*+-?(?:[0-9.]{15}|[0-9.]++[eE])"), marked).otherwise(text)
 
 
 def unshield_numbers(text: Column) -> Column:
     """The marked strings as numbers again."""
-    return F.regexp_replace(text, F.lit(f'"\\{NUMBER_MARK}([^"]*)"'), F.lit("$1"))
+    plain = F.regexp_replace(text, F.lit(f'"\\{NUMBER_MARK}([^"]*)"'), F.lit("$1"))
+    return F.when(F.contains(text, F.lit(NUMBER_MARK)), plain).otherwise(text)
 
 
 def _plain_string(match: re.Match) -> str:

@@ -92,7 +92,7 @@ def classify(kept: DataFrame) -> DataFrame:
     records = F.when(is_range, as_json_text(F.col("_env"), range_values)).otherwise(as_json_text(result.hits, hit_values))
     step = parsed.select(
         "*",
-        F.transform(records, unshield_numbers).alias("records"),
+        records.alias("records"),
         F.when(~is_range, result.nbPages).alias("nb_pages"),
         F.when(~is_range, result.nbHits).alias("nb_hits"),
         F.when(
@@ -147,4 +147,4 @@ def classify(kept: DataFrame) -> DataFrame:
     ).select(
         "*",
         F.when(F.col("class") == "fatal", reason).alias("fatal_reason"),
-    ).drop("_has_results", "_has_range")
+    ).drop("_has_results", "_has_range").withColumn("records", F.transform("records", unshield_numbers))
