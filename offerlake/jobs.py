@@ -31,6 +31,7 @@ from offerlake.plans.sink import encode_ndjson as encode_ndjson_op
 from offerlake.plans.sink import landing_manifest as landing_manifest_op
 from offerlake.plans.sink import read_daily_ndjson
 from offerlake.plans.sink import write_daily_ndjson as write_ndjson_partitions
+from offerlake.plans.tastes import recommend_to_seekers
 from offerlake.plans.warehouse import OfferWarehouse
 from offerlake.plans.zone import landing_diff as landing_diff_op
 from offerlake.plans.zone import merge_into_landing as merge_into_landing_op
@@ -680,3 +681,9 @@ def market_tension_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def skill_pay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What skills employers ask for, what they pay, and which other skill goes with each."""
     return market.skill_pay_report(_listed_objects(spark, tables_dir))
+
+
+def recommend_from_reactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best offers for each job seeker, learned from profiles and earlier reactions."""
+    seekers, reactions = (read_table(spark, tables_dir, name) for name in ("seekers", "offer_reactions"))
+    return recommend_to_seekers(seekers, reactions, _listed_objects(spark, tables_dir))
