@@ -13,6 +13,8 @@ Shuffles: responses are keyed by (run_id, page_no) to pick the kept attempt. The
 of a run and the winner of a day are windows over page-level rows (a few numbers a page, never
 records), and the records join back by (run_id, page_no). Per-run and per-day figures are
 aggregates over the same page rows. No task ever holds a whole run or a whole day of records.
+These joins ask for a sort-merge join: chosen only after the shuffle, a broadcast join would read the
+records by the tasks that wrote them, and those of the largest files would meet in one task.
 """
 
 from __future__ import annotations
@@ -152,7 +154,7 @@ class FeedIngest:
     def run_records(self) -> DataFrame:
         """Records of every valid run's landed pages, as received (not cleaned)."""
         recs = self.classified.select("run_id", "page_no", "source", "day", "api", "records")
-        keys = self.landed_pages.select("run_id", "page_no")
+        keys = self.landed_pages.select("run_id", "page_no").hint("merge")
         return unwrap_records(recs.join(keys, ["run_id", "page_no"], "left_semi"), "source", "day", "api")
 
     @cached_property
@@ -180,7 +182,8 @@ class FeedIngest:
     def landed(self) -> DataFrame:
         """The landed rows: the winner's records of each (source, day), range records cleaned."""
         recs = self.classified.select("run_id", "page_no", "source", "day", "api", "records")
-        win = recs.join(self.winner_pages.select("run_id", "page_no"), ["run_id", "page_no"], "left_semi")
+        keys = self.winner_pages.select("run_id", "page_no").hint("merge")
+        win = recs.join(keys, ["run_id", "page_no"], "left_semi")
         out = unwrap_records(win, "source", "day", "api")
         return clean_range_payload(out).select(*LANDED_COLUMNS)
 

@@ -6,7 +6,7 @@ batch (`foreachBatch`, progress kept in a checkpoint) does:
 1. store: append the batch's responses that are not stored yet (a response logged twice, or a batch
    replayed after a failure, is stored once), partitioned by source and run day;
 2. re-land: for the feed-days the batch touches (the days of its runs), rebuild the ingestion from
-   all stored responses of those days and overwrite exactly those day partitions of the landing;
+   all stored responses of those days, each parsed once, and overwrite exactly those day partitions of the landing;
 3. state: write a new snapshot of the per-day state (winner run, records landed, last batch) and
    append the failed requests of the re-landed days, tagged with the batch.
 
@@ -24,7 +24,8 @@ from pyspark.sql.utils import AnalysisException
 
 from offerlake.functions.windows import previous_utc_day
 from offerlake.operators.runs import distinct_runs, valid_runs
-from offerlake.plans.ingest import LANDED_COLUMNS, FeedIngest
+from offerlake.plans.ingest import LANDED_COLUMNS
+from offerlake.plans.ingest_job import stored_model
 from offerlake.plans.reports import error_report
 from offerlake.plans.sink import write_daily_ndjson
 
@@ -113,8 +114,9 @@ def _ingest_batch(
     store_new_responses(batch, feed_runs, store_path)
 
     day_runs = runs.join(affected, ["source", "day"], "left_semi").select("run_id")
-    responses = spark.read.parquet(store_path).join(affected, ["source", "day"], "left_semi")
-    model = FeedIngest(feeds, feed_runs.join(day_runs, "run_id", "left_semi"), responses)
+    # Tables with a row for each day are broadcast, so that bodies and records stay where they are read.
+    responses = spark.read.parquet(store_path).join(F.broadcast(affected), ["source", "day"], "left_semi")
+    model = stored_model(feeds, feed_runs.join(day_runs, "run_id", "left_semi"), responses, out_dir)
     landed = model.landed
     (
         landed.hint("rebalance", "source", "day")
@@ -127,7 +129,7 @@ def _ingest_batch(
         "source", "day", F.col("winner_run_id").alias("run_id")
     )
     stored_landed = _read_or_empty(spark, f"{out_dir}/landed", LANDED_SCHEMA).join(
-        winners, ["source", "day", "run_id"], "left_semi"
+        F.broadcast(winners), ["source", "day", "run_id"], "left_semi"
     )
     withdrawn = None
     if state is not None:  # days that had landed and no longer do

@@ -199,3 +199,12 @@ def test_feed_health_matches_serial_reading(spark, sf_check):
     for source, day, *_, is_withheld in want["outcomes"].values():
         withheld[(source, day)] = withheld.get((source, day), 0) + int(is_withheld)
     assert {k: r.runs_withheld for k, r in rows.items()} == withheld
+
+
+def test_landed_records_are_spread_by_page(spark, sf_small, capsys):
+    t = FeedTables(spark, sf_small)
+    landed = FeedIngest(t.feeds, t.feed_runs, t.page_responses).landed
+    landed.collect()
+    landed.explain()
+    executed = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    assert any("SortMergeJoin [run_id" in x and "LeftSemi" in x for x in executed.splitlines())
