@@ -66,7 +66,8 @@ def store_new_responses(batch: DataFrame, feed_runs: DataFrame, store_path: str)
         new = new.join(stored.select("response_id"), "response_id", "left_anti")
     run_days = distinct_runs(feed_runs).select("run_id", previous_utc_day("run_ts").alias("day"))
     rows = new.join(run_days, "run_id", "left").select(*RESPONSE_COLUMNS)
-    rows.write.mode("append").partitionBy("source", "day").parquet(store_path)
+    # One file a day as a rule: without the hint every task would write one for each day.
+    rows.hint("rebalance", "source", "day").write.mode("append").partitionBy("source", "day").parquet(store_path)
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -18,6 +18,7 @@ from offerlake.streaming.ingest_stream import (
     landed_view,
     run_dedup_stream,
     run_ingest_stream,
+    store_new_responses,
 )
 from offerlake.streaming.offer_stream import run_offer_stream
 
@@ -121,3 +122,22 @@ def test_hourly_fetch_counts_hold_each_response_once(spark, sf_check):
         .agg(F.count("*"), F.count_if(F.coalesce(F.col("status") >= 400, F.lit(True))))
     )
     assert _rows(got.select("source", "window_start", "n_responses", "n_failures")) == _rows(want)
+
+
+def test_stored_responses_of_a_day_share_a_file(spark):
+    instant = dt.datetime(2025, 10, 2, 4)
+    runs = spark.createDataFrame([(1, "f", instant, "schedule")], "run_id long, source string, run_ts timestamp, trigger string")
+    schema = (
+        "response_id long, run_id long, source string, page_no int, attempt int, fetched_at timestamp, "
+        "status int, content_range string, body string"
+    )
+    rows = [(i, 1, "f", i, 1, instant, 200, None, "{}") for i in range(40)]
+    path = f"{_scratch(spark)}/responses"
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # as if each task had plenty
+    try:
+        store_new_responses(spark.createDataFrame(rows, schema), runs, path)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    stored = spark.read.parquet(path)
+    assert stored.count() == 40
+    assert stored.select(F.input_file_name()).distinct().count() == 1
