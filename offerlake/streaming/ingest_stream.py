@@ -193,7 +193,7 @@ def landed_view(spark: SparkSession, out_dir: str) -> DataFrame:
     winners = state.where(F.col("winner_run_id").isNotNull()).select(
         "source", "day", F.col("winner_run_id").alias("run_id")
     )
-    return landed.join(winners, ["source", "day", "run_id"], "left_semi").select(*LANDED_COLUMNS)
+    return landed.join(F.broadcast(winners), ["source", "day", "run_id"], "left_semi").select(*LANDED_COLUMNS)
 
 
 def batch_counts_view(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -141,3 +141,22 @@ def test_stored_responses_of_a_day_share_a_file(spark):
     stored = spark.read.parquet(path)
     assert stored.count() == 40
     assert stored.select(F.input_file_name()).distinct().count() == 1
+
+
+def test_landed_rows_are_read_without_a_shuffle(spark, capsys):
+    out = _scratch(spark)
+    day = dt.date(2025, 10, 1)
+    state = "source string, day date, n_runs long, winner_run_id long, n_records long, last_batch long, batch int"
+    spark.createDataFrame([("f", day, 2, 2, 1, 0, 0)], state).write.partitionBy("batch").parquet(f"{out}/state")
+    rows = [(1, 0, 0, "{}", "f", day), (2, 0, 0, "{}", "f", day)]
+    landed = spark.createDataFrame(rows, "run_id long, page_no int, pos int, payload string, source string, day date")
+    landed.write.partitionBy("source", "day").parquet(f"{out}/landed")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        view = landed_view(spark, out)
+        view.explain()
+        assert [r.run_id for r in view.collect()] == [2]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "hashpartitioning(source" not in capsys.readouterr().out
