@@ -80,7 +80,8 @@ class LandingZone:
         model = stored_model(feeds, feed_runs.where(run_date.isin(dates)), page_responses, out)
         runs = model.outcomes.select("run_id", "source", "day", "run_ts", run_date.alias("run_date"), "records_landed")
         runs.withColumn("execution", F.lit(name)).write.parquet(f"{out}/runs")
-        self._landed_lines(model, name).write.partitionBy("source", "day").parquet(f"{out}/lines")
+        lines = self._landed_lines(model, name).hint("rebalance", "source", "day")
+        lines.write.partitionBy("source", "day").parquet(f"{out}/lines")
         self._commit(name, dates)
         self.publish()
 
@@ -104,7 +105,7 @@ class LandingZone:
         change = present.join(landed, ["source", "day"], "full_outer").withColumn("wanted", F.coalesce("wanted", F.lit(FIRST)))
         change = change.where("batch is null or batch <> wanted").checkpoint()
         replaced = change.where(F.col("batch") == FIRST).select("source", "day")
-        self._replace_partitions(self._table("zone", LINES).join(replaced, ["source", "day"], "left_semi"), "first")
+        self._replace_partitions(self._table("zone", LINES).join(F.broadcast(replaced), ["source", "day"], "left_semi"), "first")
         wanted = change.select("source", "day", F.col("wanted").alias("batch"))
         used = [r.batch for r in wanted.select("batch").distinct().collect() if r.batch != FIRST]  # executions
         lines = self._table("first", LINES)
@@ -114,7 +115,8 @@ class LandingZone:
         if used:
             landed = self.spark.read.schema(LINES).parquet(*(f"{self.folder}/executions/{x}/lines" for x in used))
             lines = lines.unionByName(landed)
-        rows = lines.join(wanted, ["source", "day", "batch"], "left_semi").select(*blank.columns).unionByName(blank)
+        # A row for each day that changes is broadcast, so that lines are shuffled once only, to be written.
+        rows = lines.join(F.broadcast(wanted), ["source", "day", "batch"], "left_semi").select(*blank.columns).unionByName(blank)
         self._replace_partitions(rows, "zone")
         self.journal().write.mode("overwrite").parquet(f"{self.folder}/journal")
 

@@ -33,7 +33,7 @@ def day_line_numbers(landed: DataFrame) -> DataFrame:
     offsets = sizes.select(
         "source", "day", "page_no", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset")
     )
-    j = landed.join(offsets, ["source", "day", "page_no"])
+    j = landed.join(offsets.hint("merge"), ["source", "day", "page_no"])  # keeps records spread by page
     return j.withColumn("line_no", (F.col("_offset") + F.col("pos") + 1).cast("int")).drop("_offset")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql.readwriter import DataFrameWriter
 
 from offerlake import jobs
 from offerlake.plans.operations import LandingZone
+from offerlake.plans.zone import day_line_numbers
 from offerlake.storage import shared_dir
 from test_odd_bodies import FEEDS, PAGES, RUNS
 
@@ -112,3 +113,13 @@ def test_the_zone_equals_one_merge(spark, sf_small, monkeypatch):
     key = lambda r: (r.source, r.day, r.file_name or "", r.line_no, r.line)
     merged = jobs.merge_into_landing(spark, sf_small).collect()
     assert sorted(map(key, zones[0].lines().collect())) == sorted(map(key, merged))
+
+
+def test_lines_are_numbered_without_gathering_a_day(spark, capsys):
+    rows = [("f", dt.date(2025, 10, 1), page, pos) for page in range(3) for pos in range(2)]
+    numbered = day_line_numbers(spark.createDataFrame(rows, "source string, day date, page_no int, pos int"))
+    assert sorted((r.page_no, r.pos, r.line_no) for r in numbered.collect()) == [
+        (page, pos, 2 * page + pos + 1) for _, _, page, pos in rows
+    ]
+    numbered.explain()
+    assert "BroadcastHashJoin" not in capsys.readouterr().out
