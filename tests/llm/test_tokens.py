@@ -56,6 +56,23 @@ def test_both_encoders_on_generated_text(text):
         assert np.frombuffer(encode(path), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_each_new_word_is_encoded_once(byte_file):
+    """The tokenizer gets a new word once, whatever marks follow it, and many words at a time."""
+    encoder, library, given = token_files.PieceEncoder(byte_file), Tokenizer.from_file(byte_file), []
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return library.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Counted()
+    words = [f"{a}{b}{c}öra" for a in "bdfgklmnpr" for b in "aeiouy" for c in "bdfgklmnpr"]  # made up for the test
+    texts = ["x " + " ".join(x + mark for x in words) for mark in ("", ",", ".", "?!", "\ny")] + ["x  y, z. \n\n a, b"]
+    for text, ids in zip(texts, encoder.encode(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    assert len(given) < 30 and sum(x.count("baböra") for x in given) == 1
+
+
 def test_readable_text_comes_back(word_file):
     bpe = word_bpe.load(word_file)
     ids = np.frombuffer(b"".join(bpe.encode("Grüße aus Köln 日本")), "<u4").tolist()
