@@ -73,6 +73,14 @@ def test_each_new_word_is_encoded_once(byte_file):
     assert len(given) < 30 and sum(x.count("baböra") for x in given) == 1
 
 
+def test_letters_of_later_unicode_versions(word_file):
+    """Words are cut as the tokenizer cuts them, also beside characters it doesn't know yet."""
+    bpe, library = word_bpe.load(word_file), Tokenizer.from_file(word_file)
+    for text in (":\U00018dcb", "a\u088fb", "x\U00011de3.", "\ua7cfé"):
+        ids = np.frombuffer(b"".join(bpe.encode(text)), "<u4").tolist()
+        assert ids == library.encode(text, add_special_tokens=False).ids
+
+
 def test_readable_text_comes_back(word_file):
     bpe = word_bpe.load(word_file)
     ids = np.frombuffer(b"".join(bpe.encode("Grüße aus Köln 日本")), "<u4").tolist()
