@@ -83,8 +83,8 @@ def classify(kept: DataFrame) -> DataFrame:
         F.when(is_range, F.from_json("_body", RANGE_ENVELOPE).resultats).alias("_env"),
         F.when(~is_range, F.from_json("_body", PAGE_ENVELOPE).results).alias("_res"),
     )
-    first = F.get(F.col("_res"), 0)
-    result = F.from_json(first, RESULT_ENVELOPE)
+    first, result = F.get(F.col("_res"), 0), F.col("_result")
+    parsed = parsed.withColumn("_result", F.when(~is_range, F.from_json(first, RESULT_ENVELOPE)))
     body = F.try_parse_json("_body")
     odd_result = F.coalesce(F.to_json(F.try_variant_get(body, "$.results[0]", "variant")), F.lit("null"))
     range_values = F.try_variant_get(body, "$.resultats", "array<variant>")
@@ -105,7 +105,7 @@ def classify(kept: DataFrame) -> DataFrame:
         F.when(is_range, range_first("content_range")).alias("r_first"),
         F.when(is_range, range_last("content_range")).alias("r_last"),
         F.when(is_range, range_total("content_range")).alias("r_total"),
-    ).drop("_env", "_res", "_body")
+    ).drop("_env", "_res", "_result", "_body")
 
     status = F.col("status")
     n_records = F.greatest(F.coalesce(F.size("records"), F.lit(0)), F.lit(0))

@@ -187,6 +187,19 @@ class FeedIngest:
         out = unwrap_records(win, "source", "day", "api")
         return clean_range_payload(out).select(*LANDED_COLUMNS)
 
+    @cached_property
+    def landed_lines(self) -> DataFrame:
+        """The landed rows with line_no 1, 2, ... within each (source, day) in (page_no, pos) order.
+
+        The lines before a page are counted over page rows, so numbering moves no record."""
+        before = Window.partitionBy("source", "day").orderBy("page_no").rowsBetween(Window.unboundedPreceding, -1)
+        offset = F.coalesce(F.sum("n_records").over(before), F.lit(0)).alias("_offset")
+        keys = self.winner_pages.select("run_id", "page_no", offset).hint("merge")
+        recs = self.classified.select("run_id", "page_no", "source", "day", "api", "records")
+        out = unwrap_records(recs.join(keys, ["run_id", "page_no"]), "source", "day", "api", "_offset")
+        line_no = (F.col("_offset") + F.col("pos") + 1).cast("int").alias("line_no")
+        return clean_range_payload(out).select(*LANDED_COLUMNS, line_no)
+
 
 @dataclass(frozen=True)
 class IngestOutputs:

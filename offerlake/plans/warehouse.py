@@ -2,14 +2,17 @@
 
 Layout below the warehouse folder:
 
-    lines/        the typed fields of every stored offer line, partitioned by source and day
+    lines/        the typed fields of stored lines, one folder for each batch
+    days/         the feed-days of each batch whose lines are complete
     catalogue/    one folder for each refresh: offers, companies and offer_cities
     changes/      one folder for each refresh: which offers came, changed or went
     commits/      one row for each complete refresh
 
-A refresh first replaces the partitions of the days that landed, then derives the catalogue from the typed
-lines and compares it with the last complete one. Stored payloads are never parsed again. A refresh that
-stops before its row in `commits` is written is made good by the next.
+A feed-day stands as the last batch that names it in `days` left it, so a batch replaces its days without
+touching earlier files, and the number of files grows with the lines, not with the feed-days. A refresh first
+stores the batch, then derives the catalogue from the typed lines and compares it with the last complete one.
+Stored payloads are never parsed again. A refresh that stops before its row in `commits` is written is made
+good by the next.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from offerlake.operators.landing import objects_only, with_api
-from offerlake.operators.offers import offer_details
+from offerlake.operators.offers import line_details
 from offerlake.plans.catalogue import catalogue_of, write_catalogue
 from offerlake.plans.zone import day_line_numbers
 
@@ -29,6 +32,7 @@ TYPED = (
     "api string, offer_id string, written_at timestamp, file_name string, line_no int, title string, company string, "
     "contract_type string, cities array<string>, offer_ts timestamp, source string, day date"
 )
+DAYS = "source string, day date, batch string, at timestamp"
 KEY = ["api", "offer_id"]
 
 
@@ -47,17 +51,27 @@ class OfferWarehouse:
             return None
         return self.spark.read.parquet(f"{self.folder}/catalogue/{last.refresh}/offers")
 
-    def _replace(self, lines: DataFrame) -> None:
-        writer = lines.hint("rebalance", "source", "day").write.mode("overwrite").partitionBy("source", "day")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(f"{self.folder}/lines")
+    def _add(self, lines: DataFrame, days: DataFrame | None = None) -> None:
+        """Store a batch of typed lines that replaces `days` (those it has lines of, if not given)."""
+        batch = f"b{uuid.uuid4().hex}"
+        path = f"{self.folder}/lines/batch={batch}"
+        lines.write.parquet(path)
+        days = self.spark.read.schema(TYPED).parquet(path) if days is None else days
+        named = days.select("source", "day").distinct().select(
+            "source", "day", F.lit(batch).alias("batch"), F.current_timestamp().alias("at")
+        )
+        named.write.mode("append").parquet(f"{self.folder}/days")
 
     def _lines(self) -> DataFrame:
-        lines = self.spark.read.schema(TYPED).parquet(f"{self.folder}/lines")
-        return lines.where("offer_id is not null")
+        """The lines of offers as they stand."""
+        lines = self.spark.read.schema(f"{TYPED}, batch string").parquet(f"{self.folder}/lines")
+        days = self.spark.read.schema(DAYS).parquet(f"{self.folder}/days")
+        standing = days.groupBy("source", "day").agg(F.max_by("batch", "at").alias("batch"))
+        return lines.where("offer_id is not null").join(standing, ["source", "day", "batch"], "left_semi").drop("batch")
 
     def open(self, objects: DataFrame) -> DataFrame:
         """Build the catalogue from stored lines (JSON objects with their feed's api)."""
-        self._replace(_typed(objects))
+        self._add(_typed(objects))
         self._refresh()
         return self.offers()
 
@@ -68,10 +82,7 @@ class OfferWarehouse:
         later = self._lines().agg(F.max("written_at") + F.expr("interval 1 second")).first()[0]
         rows = day_line_numbers(landed).withColumn("file_name", F.col("source"))
         new = _typed(objects_only(with_api(rows.withColumn("written_at", F.lit(later).cast("timestamp")), feeds)))
-        # A day without any offer holds one blank row, or its old lines would stay.
-        days = landed.select("source", "day").distinct()
-        blank = days.select(*(F.lit(None).alias(c) for c in new.columns if c not in ("source", "day")), "source", "day")
-        self._replace(new.unionByName(blank))
+        self._add(new, landed)  # a day that lands no offer loses its old lines too
         return self._refresh()
 
     def _refresh(self) -> DataFrame:
@@ -86,7 +97,7 @@ class OfferWarehouse:
 
 def _typed(objects: DataFrame) -> DataFrame:
     names = [c.strip().split(" ")[0] for c in TYPED.split(",")]
-    return offer_details(objects).select(*names)
+    return line_details(objects).select(*names)
 
 
 def compare(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -24,8 +24,11 @@ def day_line_numbers(landed: DataFrame) -> DataFrame:
     """Adds line_no 1, 2, ... within each (source, day) in (page_no, pos) order.
 
     A page's first line number is a running sum over the day's page sizes (one row per page),
-    joined back to the records, so no task orders a whole day of records.
+    joined back to the records, so no task orders a whole day of records. Rows that have their
+    line_no already stay as they are.
     """
+    if "line_no" in landed.columns:
+        return landed
     sizes = landed.groupBy("source", "day", "page_no").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy("source", "day").orderBy("page_no").rowsBetween(
         Window.unboundedPreceding, -1

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +13,7 @@ from offerlake.operators import landing
 from offerlake.plans.catalogue import offer_catalogue
 from offerlake.plans.ingest_job import stored_model
 from offerlake.plans.warehouse import OfferWarehouse
+from offerlake.plans.zone import day_line_numbers
 from offerlake.sources.tables import FeedTables
 from offerlake.storage import new_job_dir
 
@@ -38,3 +42,25 @@ def test_changes_equal_a_new_build(spark, data_root, scale, monkeypatch):
         assert tuple(r)[3:] == after.get(k, before.get(k))
     again = stored_model(t.feeds, t.feed_runs, t.page_responses, new_job_dir(spark, "again")).landed
     assert made[0].land(again, t.feeds).collect() == [] and key(made[0].offers()) == after
+
+
+def test_files_do_not_grow_with_days(spark, tmp_path):
+    first, days = dt.datetime(2025, 10, 1), 40
+    rows = [("f", (first + dt.timedelta(i)).date(), "f", 1, f'{{"id": "{i}"}}', first, "range") for i in range(days)]
+    columns = "source string, day date, file_name string, line_no int, payload string, written_at timestamp, api string"
+    warehouse = OfferWarehouse(spark, str(tmp_path))
+    assert warehouse.open(spark.createDataFrame(rows, columns).coalesce(2)).count() == days
+    assert len(list(Path(tmp_path, "lines").rglob("*.parquet"))) <= 2
+    # The first day lands again without any offer, the second with another one.
+    landed = [("f", rows[0][1], 0, 0, "null"), ("f", rows[1][1], 0, 0, '{"id": "new"}')]
+    batch = spark.createDataFrame(landed, "source string, day date, page_no int, pos int, payload string")
+    changes = warehouse.land(batch, spark.createDataFrame([("f", "range")], "source string, api string"))
+    assert {(r.offer_id, r.change) for r in changes.collect()} == {("0", "removed"), ("1", "removed"), ("new", "added")}
+
+
+def test_lines_are_numbered_by_pages(spark, sf_check):
+    t = FeedTables(spark, sf_check)
+    model = stored_model(t.feeds, t.feed_runs, t.page_responses, new_job_dir(spark, "numbered"))
+    rows = lambda table: sorted(map(tuple, table.select("source", "day", "line_no", "page_no", "pos", "payload").collect()))
+    numbered = rows(model.landed_lines)
+    assert numbered and numbered == rows(day_line_numbers(model.landed))
